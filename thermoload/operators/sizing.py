@@ -1,0 +1,20 @@
+"""Broadcast only what is proven small."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from thermoload import config
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
+
+    Meant for dimension tables read straight from storage (stations, file
+    inventory), where counting is a cheap scan. Beyond the bound the join is
+    left to the planner, which shuffles both sides (and adaptive execution can
+    still switch to a broadcast from runtime sizes). Derived tables are not
+    counted here, since counting would compute them twice; their joins rely on
+    adaptive execution's runtime size check instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
