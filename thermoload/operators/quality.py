@@ -142,7 +142,7 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
         F.max_by("_records", F.struct("requested_at", "page_id")).alias("_records"),
         F.max("_total").alias("_total"),
     )
-    served = latest.groupBy("parent", "subba").agg(
+    served = latest.groupBy(F.col("parent").alias("_p"), F.col("subba").alias("_s")).agg(
         F.max("_total").alias("announced"),
         F.sum("_records").cast("long").alias("received"),
         F.count(F.lit(1)).alias("pages"),
@@ -150,7 +150,9 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     throttled = pages.groupBy("parent", "subba").agg(
         F.count_if(F.col("status") == THROTTLED).alias("throttled")
     )
-    return throttled.join(served, ["parent", "subba"], "left").select(
+    # A whole-region listing has a NULL subba, so the keys match NULL-safely.
+    cond = F.col("parent").eqNullSafe(F.col("_p")) & F.col("subba").eqNullSafe(F.col("_s"))
+    return throttled.join(served, cond, "left").select(
         "parent",
         "subba",
         "announced",
