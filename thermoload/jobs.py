@@ -500,3 +500,35 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- flows
+
+
+def hourly_weather_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly flow over listed files: stores every hourly table and returns the combined one."""
+    from thermoload.plans.hourly import hourly_run
+
+    result = hourly_run(
+        lines(spark, data_dir), weather_files(spark, data_dir), stations(spark, data_dir), load_pages(spark, data_dir),
+        tables_root(spark),
+    )
+    return result.tables["hourly_weather_load"]
+
+
+def daily_heat_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily flow: stores the daily tables and returns the joined daily table."""
+    from thermoload.plans.daily import daily_run
+
+    result = daily_run(
+        _hourly_temp(spark, data_dir), _region_load(spark, data_dir), stations(spark, data_dir), tables_root(spark)
+    )
+    return result.tables["daily_heat_load"]
+
+
+def analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the figure tables from a freshly stored combined table; returns their row counts."""
+    from thermoload.plans.analysis import analysis_run
+
+    combined = _store(spark, _combined(spark, data_dir), "hourly_weather_load")
+    return analysis_run(combined, tables_root(spark)).counts_frame(spark)

@@ -188,25 +188,43 @@ def correlation(combined: DataFrame, x: str = "temp", y: str = "load_mwh") -> Da
     return agg.select("location", "n", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"))
 
 
-def changepoint_fit(
-    combined: DataFrame, step: float = 0.5, min_rows: int = 4, x: str = "temp", y: str = "load_mwh"
+def changepoint_candidates(
+    combined: DataFrame,
+    step: float = 0.5,
+    min_rows: int = 4,
+    x: str = "temp",
+    y: str = "load_mwh",
 ) -> DataFrame:
     """Two-sided hinge model ``y = a + h*max(0, b - x) + c*max(0, x - b)`` per location.
 
-    Candidate breakpoints ``b`` run in ``step`` increments from the location's
-    minimum rounded up to its maximum rounded down; the one with the smallest
-    residual sum of squares wins (lower ``b`` on ties).
-
-    Instead of refitting every candidate over all rows, each row is placed in
-    the grid cell around its temperature: ``jl``, the first candidate above
-    it, and ``jr``, the last candidate below it. One aggregation gives sums per
-    cell; running sums over candidates then give, for every ``b``, the sums of
-    the rows left of it (where the heating hinge is ``b - x``) and right of it
-    (cooling hinge ``x - b``). Each candidate's least-squares fit follows in
-    closed form. Work is one pass over the rows plus windows over at most a
-    few hundred candidates per location. A hinge that is zero on every row gets
-    coefficient 0; when the two hinges and the intercept are collinear (only
-    two distinct temperatures) the cooling hinge is dropped.
+    Candidate breakpoints ``b_j = b_0 + j*step`` run from the location's minimum
+    rounded up to its maximum rounded down (to a multiple of ``step``). Returns
+    every candidate with its least-squares fit: ``location, b, a, h, c, sse``.
+
+    The model is a continuous broken line with its knot at ``b``: the rows at
+    or below ``b`` (left side) follow ``a - h*(x - b)``, the rows above it
+    follow ``a + c*(x - b)``. Its residual sum of squares is the sum of the two
+    sides' own least-squares line fits plus the cost of making both lines
+    meet at the knot::
+
+        sse = SSE_left + SSE_right + wl*wr/(wl + wr) * (fl - fr)^2
+
+    where ``f`` is a side's line evaluated at ``b`` and ``w = n*v/(v + m^2)``
+    with ``v`` the side's variance of x and ``m`` its mean distance to ``b``.
+    A side with a single temperature has ``w = 0``, so its fit does not depend
+    on ``b`` (those candidates tie exactly and the lowest wins).
+
+    Each row goes to the grid cell ``ceil((x - b_0)/step)``; one aggregation
+    gives each cell's count, means and within-cell (co)variances. A side's
+    statistics are prefix (left) or suffix (right) sums over cells, taken by
+    one window per location over at most a few hundred cells and candidates.
+    Cell means are split into the grid index (summed exactly as integers) and
+    a small offset, so nothing cancels when ``b`` lies far from the data.
+
+    A hinge that is zero on every row gets coefficient 0; when both sides hold
+    a single temperature (the hinges and the intercept are collinear) the
+    cooling hinge is dropped. Locations with fewer than ``min_rows`` rows are
+    skipped.
     """
     rows = finite_rows(combined, x, y).select("location", F.col(x).alias("_t"), F.col(y).alias("_y"))
     inv = 1.0 / step
@@ -226,90 +244,147 @@ def changepoint_fit(
             }
         )
         .withColumn("_k", (F.round((F.col("_bk") - F.col("_b0")) * inv) + 1).cast("int"))
+        .select("location", "_b0", "_k", "_my")
     )
-    pos = (F.col("_t") - F.col("_b0")) * F.lit(inv)
-    yc = F.col("_y") - F.col("_my")
-    t = F.col("_t")
-    cells = (
-        rows.join(stats.select("location", "_b0", "_k", "_my"), "location")
-        .withColumns({"_jl": (F.floor(pos) + 1).cast("int"), "_jr": (F.ceil(pos) - 1).cast("int")})
-        .groupBy("location", "_k", "_jl", "_jr")
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.sum(t).alias("st"),
-            F.sum(t * t).alias("stt"),
-            F.sum(yc).alias("sy"),
-            F.sum(t * yc).alias("sty"),
-            F.sum(yc * yc).alias("syy"),
-        )
-    )
-    sums = ["cnt", "st", "stt", "sy", "sty"]
-    left = (
-        cells.where(F.col("_jl") < F.col("_k"))
-        .groupBy("location", F.col("_jl").alias("j"))
-        .agg(*[F.sum(c).alias(f"l_{c}") for c in sums])
+    cell = F.ceil((F.col("_t") - F.col("_b0")) * F.lit(inv)).cast("long")
+    per_row = rows.join(stats, "location").select(
+        "location",
+        cell.alias("j"),
+        (F.col("_t") - (F.col("_b0") + cell * F.lit(step))).alias("_d"),
+        (F.col("_y") - F.col("_my")).alias("_yc"),
     )
-    right = (
-        cells.where(F.col("_jr") >= 0)
-        .groupBy("location", F.least(F.col("_jr"), F.col("_k") - 1).alias("j"))
-        .agg(*[F.sum(c).alias(f"r_{c}") for c in sums])
+    n = F.col("n")
+    cells = per_row.groupBy("location", "j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("_d").alias("_dm"),
+        F.avg("_yc").alias("_ym"),
+        F.var_pop("_d").alias("_vd"),
+        F.var_pop("_yc").alias("_vy"),
+        F.covar_pop("_d", "_yc").alias("_cdy"),
     )
-    totals = cells.groupBy("location").agg(
-        F.sum("cnt").alias("n"), F.sum("sy").alias("sy"), F.sum("syy").alias("syy")
+    dec = "decimal(38,0)"
+    j = F.col("j")
+    contrib = cells.select(
+        "location",
+        "j",
+        F.lit(False).alias("cand"),
+        F.lit(None).cast("double").alias("_b0"),
+        n.alias("sn"),
+        (n * j).alias("sc"),
+        (n.cast(dec) * j.cast(dec) * j.cast(dec)).alias("scc"),
+        (n * F.col("_dm")).alias("sd"),
+        (n * F.col("_dm") * F.col("_dm")).alias("sdd"),
+        (n * j * F.col("_dm")).alias("scd"),
+        (n * F.col("_ym")).alias("sy"),
+        (n * F.col("_ym") * F.col("_ym")).alias("syy"),
+        (n * j * F.col("_ym")).alias("scy"),
+        (n * F.col("_dm") * F.col("_ym")).alias("sdy"),
+        (n * F.col("_vd")).alias("wt"),
+        (n * F.col("_vy")).alias("wy"),
+        (n * F.col("_cdy")).alias("wty"),
     )
+    sums = ["sn", "sc", "scc", "sd", "sdd", "scd", "sy", "syy", "scy", "sdy", "wt", "wy", "wty"]
     cand = stats.where(F.col("_k") >= 1).select(
-        "location", "_b0", "_my", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("j")
+        "location",
+        F.explode(F.sequence(F.lit(0).cast("long"), (F.col("_k") - 1).cast("long"))).alias("j"),
+        F.lit(True).alias("cand"),
+        "_b0",
+        *[F.lit(0).cast(contrib.schema[c].dataType).alias(c) for c in sums],
+    )
+    order = Window.partitionBy("location").orderBy("j")
+    left_w = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    right_w = order.rangeBetween(1, Window.unboundedFollowing)
+    grid = (
+        contrib.unionByName(cand)
+        .select(
+            "location",
+            "j",
+            "cand",
+            "_b0",
+            *[F.sum(c).over(left_w).alias(f"L_{c}") for c in sums],
+            *[F.sum(c).over(right_w).alias(f"R_{c}") for c in sums],
+        )
+        .where(F.col("cand"))
+    )
+
+    zero = F.lit(0.0)
+
+    def side(p: str) -> dict[str, Column]:
+        """Count, means, variances, line fit and knot weight of one side."""
+        c = {k: F.coalesce(F.col(f"{p}_{k}"), F.lit(0)) for k in sums}
+        cnt = c["sn"].cast("double")
+        safe = F.when(cnt > 0, cnt)
+        # Between-cell spread of the grid index, exact in decimal arithmetic.
+        grid_ss = ((c["sn"].cast(dec) * c["scc"] - c["sc"].cast(dec) * c["sc"].cast(dec)).cast("double")) / safe
+        vt = (
+            c["wt"]
+            + F.lit(step * step) * grid_ss
+            + F.lit(2.0 * step) * (c["scd"] - c["sc"] * c["sd"] / safe)
+            + (c["sdd"] - c["sd"] * c["sd"] / safe)
+        ) / safe
+        cty = (c["wty"] + F.lit(step) * (c["scy"] - c["sc"] * c["sy"] / safe) + (c["sdy"] - c["sd"] * c["sy"] / safe)) / safe
+        vy = (c["wy"] + c["syy"] - c["sy"] * c["sy"] / safe) / safe
+        vt = F.when(vt > F.lit(1e-12 * step * step), vt).otherwise(zero)
+        ybar = c["sy"] / safe
+        # Mean distance of the side's x to the knot b_j.
+        m = F.lit(step) * (c["sc"] / safe - F.col("j")) + c["sd"] / safe
+        slope = F.when(vt > 0, cty / vt).otherwise(zero)
+        line_sse = F.when(cnt > 0, cnt * F.greatest(zero, vy - slope * cty)).otherwise(zero)
+        knot = ybar - slope * m
+        weight = F.when((cnt > 0) & (vt > 0), cnt * vt / (vt + m * m)).otherwise(zero)
+        return {"n": cnt, "vt": vt, "cty": cty, "ybar": ybar, "m": m, "sse": line_sse, "f": knot, "w": weight}
+
+    lft, rgt = side("L"), side("R")
+    wsum = lft["w"] + rgt["w"]
+    a_star = (
+        F.when(wsum > 0, (lft["w"] * lft["f"] + rgt["w"] * rgt["f"]) / wsum)
+        .when(rgt["n"] > 0, rgt["ybar"])
+        .otherwise(lft["ybar"])
     )
-    w_up = Window.partitionBy("location").orderBy("j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_down = Window.partitionBy("location").orderBy("j").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    grid = cand.join(left, ["location", "j"], "left").join(right, ["location", "j"], "left")
-    grid = grid.select(
+    penalty = F.when(wsum > 0, lft["w"] * rgt["w"] / wsum * (lft["f"] - rgt["f"]) * (lft["f"] - rgt["f"])).otherwise(zero)
+
+    def slope_at(sd: dict[str, Column], a: Column) -> Column:
+        den = sd["vt"] + sd["m"] * sd["m"]
+        return F.when((sd["n"] > 0) & (den > 0), (sd["cty"] + sd["m"] * (sd["ybar"] - a)) / den).otherwise(zero)
+
+    fitted = grid.withColumn("_a", a_star).select(
         "location",
-        "_my",
         (F.col("_b0") + F.col("j") / F.lit(inv)).alias("b"),
-        *[F.sum(F.coalesce(F.col(f"l_{c}"), F.lit(0))).over(w_up).alias(f"L{c}") for c in sums],
-        *[F.sum(F.coalesce(F.col(f"r_{c}"), F.lit(0))).over(w_down).alias(f"R{c}") for c in sums],
-    ).join(totals, "location")
-
-    b = F.col("b")
-    n = F.col("n").cast("double")
-    sh = b * F.col("Lcnt") - F.col("Lst")
-    shh = b * b * F.col("Lcnt") - F.lit(2.0) * b * F.col("Lst") + F.col("Lstt")
-    shy = b * F.col("Lsy") - F.col("Lsty")
-    sc = F.col("Rst") - b * F.col("Rcnt")
-    scc = F.col("Rstt") - F.lit(2.0) * b * F.col("Rst") + b * b * F.col("Rcnt")
-    scy = F.col("Rsty") - b * F.col("Rsy")
-    ybar = F.col("sy") / n
-    mh, mc = sh / n, sc / n
-    vhh = shh / n - mh * mh
-    vcc = scc / n - mc * mc
-    vhc = -mh * mc
-    vhy = shy / n - mh * ybar
-    vcy = scy / n - mc * ybar
-    vyy = F.col("syy") / n - ybar * ybar
-    has_h = F.col("Lcnt") > 0
-    has_c = F.col("Rcnt") > 0
-    det = vhh * vcc - vhc * vhc
-    both = has_h & has_c & (det > F.lit(1e-12) * vhh * vcc)
-    h = (
-        F.when(both, (vhy * vcc - vcy * vhc) / det)
-        .when(has_h & (vhh > 0), vhy / vhh)
-        .otherwise(F.lit(0.0))
-    )
-    c = (
-        F.when(both, (vcy * vhh - vhy * vhc) / det)
-        .when(~has_h & has_c & (vcc > 0), vcy / vcc)
-        .otherwise(F.lit(0.0))
+        F.col("_a").alias("_ac"),
+        (-slope_at(lft, F.col("_a"))).alias("h"),
+        slope_at(rgt, F.col("_a")).alias("c"),
+        (lft["sse"] + rgt["sse"] + penalty).alias("sse"),
     )
-    fitted = grid.withColumns({"h": h, "c": c}).withColumns(
-        {
-            "a": F.col("_my") + ybar - F.col("h") * mh - F.col("c") * mc,
-            "sse": F.greatest(F.lit(0.0), n * (vyy - F.col("h") * vhy - F.col("c") * vcy)),
-        }
+    my = stats.select("location", "_my")
+    return fitted.join(my, "location").select(
+        "location", "b", (F.col("_ac") + F.col("_my")).alias("a"), "h", "c", "sse"
     )
-    best = fitted.groupBy("location").agg(
-        F.min_by(F.struct("b", "a", "h", "c", "sse"), F.struct("sse", "b")).alias("_best")
+
+
+def changepoint_fit(
+    combined: DataFrame,
+    step: float = 0.5,
+    min_rows: int = 4,
+    x: str = "temp",
+    y: str = "load_mwh",
+    tie_tolerance: float = 1e-9,
+) -> DataFrame:
+    """Best breakpoint per location of the hinge model (see ``changepoint_candidates``).
+
+    Residual sums within ``tie_tolerance`` (relative) of the best count as
+    ties, since equal fits differ only by rounding; the lowest breakpoint
+    among them wins.
+    """
+    fitted = changepoint_candidates(combined, step, min_rows, x, y)
+    whole = Window.partitionBy("location")
+    # Candidates whose SSE equals the minimum up to rounding are ties; the
+    # lowest breakpoint among them wins. The window reuses the location
+    # partitioning of the prefix sums, so it adds no shuffle.
+    min_sse = F.col("_min_sse")
+    tied = fitted.withColumn("_min_sse", F.min("sse").over(whole)).where(
+        F.col("sse") <= min_sse + F.lit(tie_tolerance) * F.greatest(min_sse, F.lit(1.0))
     )
+    best = tied.groupBy("location").agg(F.min_by(F.struct("b", "a", "h", "c", "sse"), F.col("b")).alias("_best"))
     return best.select(
         "location",
         F.col("_best.b").alias("breakpoint"),
