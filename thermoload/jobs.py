@@ -532,3 +532,27 @@ def analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     combined = _store(spark, _combined(spark, data_dir), "hourly_weather_load")
     return analysis_run(combined, tables_root(spark)).counts_frame(spark)
+
+
+def incremental_weather_ingest(spark: SparkSession, data_dir: str, batch_files: int = 4) -> DataFrame:
+    """Folds the inventory's files into the stored hourly table in landing order, a few files per batch."""
+    from thermoload.plans import incremental
+
+    root = f"{tables_root(spark)}/incremental/{_run_tag()}"
+    return incremental.incremental_weather_ingest(
+        lines(spark, data_dir), weather_files(spark, data_dir), stations(spark, data_dir), root, batch_files
+    )
+
+
+def upsert_region_hourly_load(spark: SparkSession, data_dir: str, batch_pages: int = 16) -> DataFrame:
+    """Applies the stored pages to the hourly regional load table in page_id order, in batches."""
+    from thermoload.plans import incremental
+
+    root = f"{tables_root(spark)}/incremental/{_run_tag()}"
+    return incremental.upsert_region_hourly_load(load_pages(spark, data_dir), root, batch_pages)
+
+
+def _run_tag() -> str:
+    import uuid
+
+    return uuid.uuid4().hex
