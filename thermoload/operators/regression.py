@@ -307,11 +307,22 @@ def changepoint_candidates(
         .where(F.col("cand"))
     )
 
+    # The closed-form fit is computed in stages of plain columns: every
+    # formula refers only to columns of the stage before, which keeps each
+    # expression small (no repeated inlining of shared subterms) and inside
+    # whole-stage code generation.
     zero = F.lit(0.0)
+    sides = ("L", "R")
+    grid = grid.select(
+        "location",
+        "j",
+        "_b0",
+        *[F.coalesce(F.col(f"{p}_{k}"), F.lit(0)).alias(f"{p}_{k}") for p in sides for k in sums],
+    )
 
-    def side(p: str) -> dict[str, Column]:
-        """Count, means, variances, line fit and knot weight of one side."""
-        c = {k: F.coalesce(F.col(f"{p}_{k}"), F.lit(0)) for k in sums}
+    def moments(p: str) -> list[Column]:
+        """Count, variance of x, covariance, variance of y, mean y and mean distance to the knot."""
+        c = {k: F.col(f"{p}_{k}") for k in sums}
         cnt = c["sn"].cast("double")
         safe = F.when(cnt > 0, cnt)
         # Between-cell spread of the grid index, exact in decimal arithmetic.
@@ -324,36 +335,52 @@ def changepoint_candidates(
         ) / safe
         cty = (c["wty"] + F.lit(step) * (c["scy"] - c["sc"] * c["sy"] / safe) + (c["sdy"] - c["sd"] * c["sy"] / safe)) / safe
         vy = (c["wy"] + c["syy"] - c["sy"] * c["sy"] / safe) / safe
-        vt = F.when(vt > F.lit(1e-12 * step * step), vt).otherwise(zero)
-        ybar = c["sy"] / safe
-        # Mean distance of the side's x to the knot b_j.
-        m = F.lit(step) * (c["sc"] / safe - F.col("j")) + c["sd"] / safe
+        return [
+            cnt.alias(f"{p}n"),
+            F.when(vt > F.lit(1e-12 * step * step), vt).otherwise(zero).alias(f"{p}vt"),
+            cty.alias(f"{p}cty"),
+            vy.alias(f"{p}vy"),
+            (c["sy"] / safe).alias(f"{p}ybar"),
+            (F.lit(step) * (c["sc"] / safe - F.col("j")) + c["sd"] / safe).alias(f"{p}m"),
+        ]
+
+    def line(p: str) -> list[Column]:
+        """The side's own line fit: its SSE, its value at the knot and its knot weight."""
+        cnt, vt, cty, m = (F.col(f"{p}{k}") for k in ("n", "vt", "cty", "m"))
         slope = F.when(vt > 0, cty / vt).otherwise(zero)
-        line_sse = F.when(cnt > 0, cnt * F.greatest(zero, vy - slope * cty)).otherwise(zero)
-        knot = ybar - slope * m
-        weight = F.when((cnt > 0) & (vt > 0), cnt * vt / (vt + m * m)).otherwise(zero)
-        return {"n": cnt, "vt": vt, "cty": cty, "ybar": ybar, "m": m, "sse": line_sse, "f": knot, "w": weight}
-
-    lft, rgt = side("L"), side("R")
-    wsum = lft["w"] + rgt["w"]
-    a_star = (
-        F.when(wsum > 0, (lft["w"] * lft["f"] + rgt["w"] * rgt["f"]) / wsum)
-        .when(rgt["n"] > 0, rgt["ybar"])
-        .otherwise(lft["ybar"])
+        return [
+            F.when(cnt > 0, cnt * F.greatest(zero, F.col(f"{p}vy") - slope * cty)).otherwise(zero).alias(f"{p}sse"),
+            (F.col(f"{p}ybar") - slope * m).alias(f"{p}f"),
+            F.when((cnt > 0) & (vt > 0), cnt * vt / (vt + m * m)).otherwise(zero).alias(f"{p}w"),
+        ]
+
+    staged = grid.select("location", "j", "_b0", *moments("L"), *moments("R"))
+    staged = staged.select("*", *line("L"), *line("R"))
+    lw, rw, lf, rf = F.col("Lw"), F.col("Rw"), F.col("Lf"), F.col("Rf")
+    wsum = lw + rw
+    staged = staged.select(
+        "*",
+        F.when(wsum > 0, (lw * lf + rw * rf) / wsum)
+        .when(F.col("Rn") > 0, F.col("Rybar"))
+        .otherwise(F.col("Lybar"))
+        .alias("_a"),
+        F.when(wsum > 0, lw * rw / wsum * (lf - rf) * (lf - rf)).otherwise(zero).alias("_penalty"),
     )
-    penalty = F.when(wsum > 0, lft["w"] * rgt["w"] / wsum * (lft["f"] - rgt["f"]) * (lft["f"] - rgt["f"])).otherwise(zero)
 
-    def slope_at(sd: dict[str, Column], a: Column) -> Column:
-        den = sd["vt"] + sd["m"] * sd["m"]
-        return F.when((sd["n"] > 0) & (den > 0), (sd["cty"] + sd["m"] * (sd["ybar"] - a)) / den).otherwise(zero)
+    def slope_at(p: str) -> Column:
+        """Least-squares slope of one side's hinge with the intercept fixed at ``_a``."""
+        vt, m = F.col(f"{p}vt"), F.col(f"{p}m")
+        den = vt + m * m
+        num = F.col(f"{p}cty") + m * (F.col(f"{p}ybar") - F.col("_a"))
+        return F.when((F.col(f"{p}n") > 0) & (den > 0), num / den).otherwise(zero)
 
-    fitted = grid.withColumn("_a", a_star).select(
+    fitted = staged.select(
         "location",
         (F.col("_b0") + F.col("j") / F.lit(inv)).alias("b"),
         F.col("_a").alias("_ac"),
-        (-slope_at(lft, F.col("_a"))).alias("h"),
-        slope_at(rgt, F.col("_a")).alias("c"),
-        (lft["sse"] + rgt["sse"] + penalty).alias("sse"),
+        (-slope_at("L")).alias("h"),
+        slope_at("R").alias("c"),
+        (F.col("Lsse") + F.col("Rsse") + F.col("_penalty")).alias("sse"),
     )
     my = stats.select("location", "_my")
     return fitted.join(my, "location").select(
