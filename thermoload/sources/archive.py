@@ -12,14 +12,19 @@ import os
 import urllib.request
 import uuid
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoload import config
 
-LANDING_SCHEMA = "station string, year int, file_name string, url string, status string, bytes long, error string"
+LANDING_SCHEMA = (
+    "station string, year int, file_name string, url string, status string, bytes long, header string, "
+    "landed_at timestamp_ntz, error string"
+)
 
 
 def wanted_files(stations: DataFrame, years: Sequence[int] = config.ARCHIVE_YEARS) -> DataFrame:
@@ -75,6 +80,15 @@ def _fetch_to(url: str, target: str, timeout: float) -> int:
     return size
 
 
+def _header_line(path: str) -> str:
+    with open(path, encoding="utf-8", errors="replace") as f:
+        return f.readline().rstrip("\r\n")
+
+
+def _mtime(path: str) -> datetime:
+    return datetime.fromtimestamp(os.path.getmtime(path), timezone.utc).replace(tzinfo=None)
+
+
 def land_files(
     plan: DataFrame,
     landing_dir: str,
@@ -86,6 +100,7 @@ def land_files(
 
     Status is 'landed', 'skipped' (already present, e.g. from a retried task)
     or 'failed' with the error text; one failure does not stop the others.
+    A landed or skipped file also reports its header line and landing time.
     The plan is spread over at most ``max_tasks`` tasks, which bounds the
     number of concurrent requests to the archive. ``landing_dir`` must be a
     folder every executor can write (a shared mount).
@@ -99,17 +114,74 @@ def land_files(
                 url = url_template.format(year=row.year, station=row.station)
                 target = os.path.join(landing_dir, row.file_name)
                 if os.path.exists(target):
-                    out.append((row.station, row.year, row.file_name, url, "skipped", os.path.getsize(target), None))
+                    out.append((row.station, row.year, row.file_name, url, "skipped", os.path.getsize(target),
+                                _header_line(target), _mtime(target), None))
                     continue
                 try:
                     size = _fetch_to(url, target, timeout)
-                    out.append((row.station, row.year, row.file_name, url, "landed", size, None))
+                    out.append((row.station, row.year, row.file_name, url, "landed", size, _header_line(target),
+                                _mtime(target), None))
                 except Exception as e:
-                    out.append((row.station, row.year, row.file_name, url, "failed", None, f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=["station", "year", "file_name", "url", "status", "bytes", "error"])
+                    out.append((row.station, row.year, row.file_name, url, "failed", None, None, None,
+                                f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in LANDING_SCHEMA.split(", ")])
 
     return (
         plan.select("station", "year", "file_name")
         .repartition(max_tasks, "file_name")
         .mapInPandas(fetch, LANDING_SCHEMA)
     )
+
+
+def landed_inventory(status: DataFrame) -> DataFrame:
+    """Inventory rows (the columns of ``weather_files``) for the files a landing run holds."""
+    ok = status.where(F.col("status").isin("landed", "skipped"))
+    return ok.select(
+        "file_name",
+        "station",
+        "year",
+        "landed_at",
+        F.regexp_replace("header", '"', "").alias("header"),
+        F.col("bytes").alias("byte_size"),
+        F.lit(True).alias("complete"),
+    )
+
+
+def merge_inventory(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old inventory with every file of ``new`` replacing its old row."""
+    cols = ["file_name", "station", "year", "landed_at", "header", "byte_size", "complete"]
+    kept = old.select(*cols).join(new.select("file_name"), "file_name", "left_anti")
+    typed = new.select(*[F.col(c).cast(old.schema[c].dataType).alias(c) for c in cols])
+    return kept.unionByName(typed)
+
+
+def read_landed_lines(spark: SparkSession, landing_dir: str, inventory: DataFrame) -> DataFrame:
+    """The lines of the inventory's files in ``landing_dir``, as ``weather_obs`` rows.
+
+    Every column is read as text, exactly as written. Files differ in column
+    order and set, so the files are read once per distinct header, each
+    group with a schema made from its own header, and the groups are unioned
+    by column name (absent columns are NULL). ``file_name`` is the landed
+    file each line came from. Only the header texts and file names come to
+    the driver, as Spark's own file listing does; the lines never do.
+    """
+    groups = inventory.groupBy("header").agg(F.collect_set("file_name").alias("files")).collect()
+    frames = []
+    for g in groups:
+        names = [c.strip().strip('"') for c in g["header"].split(",")]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        paths = [os.path.join(landing_dir, f) for f in sorted(g["files"])]
+        df = (
+            spark.read.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .schema(schema)
+            .csv(paths)
+            .withColumn("file_name", F.col("_metadata.file_name"))
+        )
+        frames.append(df)
+    if not frames:
+        raise ValueError("the inventory names no landed files")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
