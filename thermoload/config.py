@@ -26,6 +26,9 @@ BAND_COLD = "Cold (<0°C)"
 BAND_NORMAL = "Normal (0–32°C)"
 BAND_HOT = "Hot (>32°C)"
 
+# Base temperature of heating and cooling degree days, degrees C.
+DEGREE_DAY_BASE_C = 18.0
+
 # Fitted load curves: number of grid points and the position of the label.
 CURVE_POINTS = 200
 LABEL_POSITION = 0.85

@@ -330,6 +330,11 @@ def heatwave_load_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.heatwave_load_uplift(_daily_joined(spark, data_dir))
 
 
+def degree_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating and cooling degree days and total regional load per location and month."""
+    return analysis.degree_days_by_month(_daily_joined(spark, data_dir))
+
+
 def peak_load_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k days by total load per region, with a heatwave marker."""
     return analysis.peak_load_days(

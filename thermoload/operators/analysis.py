@@ -216,6 +216,24 @@ def heatwave_load_uplift(daily_joined: DataFrame) -> DataFrame:
     )
 
 
+def degree_days_by_month(daily_joined: DataFrame, base_c: float = config.DEGREE_DAY_BASE_C) -> DataFrame:
+    """Heating and cooling degree days per location and UTC calendar month.
+
+    A day's heating degrees are how far its mean temperature lies below
+    ``base_c`` and its cooling degrees how far above; both are summed over
+    the month's days that have a mean temperature. The month's total
+    regional load (sum of the daily totals, NULL days skipped) sits beside
+    them, so demand can be read against heating and cooling need.
+    """
+    t = F.col("avg_temp_c")
+    return daily_joined.groupBy("location", F.trunc("day_utc", "month").alias("month")).agg(
+        F.count(t).alias("days_with_temp"),
+        F.sum(F.greatest(F.lit(float(base_c)) - t, F.lit(0.0))).alias("heating_degree_days"),
+        F.sum(F.greatest(t - F.lit(float(base_c)), F.lit(0.0))).alias("cooling_degree_days"),
+        F.sum("daily_total_mwh").alias("total_load_mwh"),
+    )
+
+
 def station_hour_coverage(hourly_temp_df: DataFrame) -> DataFrame:
     """Hourly rows and hours with a temperature per location and UTC day."""
     return hourly_temp_df.groupBy("location", day_of(F.col("hour_utc")).alias("day_utc")).agg(

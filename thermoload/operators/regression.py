@@ -291,9 +291,12 @@ def changepoint_candidates(
         "_b0",
         *[F.lit(0).cast(contrib.schema[c].dataType).alias(c) for c in sums],
     )
-    order = Window.partitionBy("location").orderBy("j")
-    left_w = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    right_w = order.rangeBetween(1, Window.unboundedFollowing)
+    # Prefix sums over cells j' <= j, and suffix sums over j' > j. Both are
+    # growing frames (unbounded preceding), which Spark evaluates in one pass;
+    # a frame ending at unbounded following would be recomputed for every row.
+    by_location = Window.partitionBy("location")
+    left_w = by_location.orderBy("j").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    right_w = by_location.orderBy(F.desc("j")).rangeBetween(Window.unboundedPreceding, -1)
     grid = (
         contrib.unionByName(cand)
         .select(
