@@ -102,8 +102,25 @@ def test_changepoint_matches_brute_force(spark):
         assert got[loc]["sse"] == pytest.approx(sse, rel=1e-6)
 
 
-def test_changepoint_matches_brute_force_on_tables(spark):
-    combined = jobs._combined(spark, data_dir("sf0.01"))
+def test_changepoint_on_cell_edges(spark):
+    # Temperatures on the 0.5 C grid (negative ones included) sit exactly on
+    # candidate breakpoints and must count on the heating side of their own knot.
+    rows = []
+    for i, t in enumerate([-3.0, -2.5, -1.0, -0.5, 0.0, 0.5, 2.0, 2.5, 4.0, 6.5, 7.0]):
+        rows.append(("E", t, 500.0 + 12 * max(0.0, 1.0 - t) + 9 * max(0.0, t - 1.0) + (i % 3)))
+    rows += [("F", 5.0, 10.0), ("F", 5.0, 12.0), ("F", 5.0, 11.0), ("F", 5.0, 13.0)]  # one temperature only
+    df = combined_rows(spark, rows)
+    got = {r["location"]: r for r in regression.changepoint_fit(df).collect()}
+    for loc in ("E", "F"):
+        pts = [(t, y) for l, t, y in rows if l == loc]
+        sse, b = brute_changepoint(pts)
+        assert got[loc]["breakpoint"] == pytest.approx(b), loc
+        assert got[loc]["sse"] == pytest.approx(sse, rel=1e-6, abs=1e-6), loc
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_changepoint_matches_brute_force_on_tables(spark, folder):
+    combined = jobs._combined(spark, data_dir(folder))
     groups = defaultdict(list)
     for r in combined.collect():
         if r["temp"] is not None and r["load_mwh"] is not None and math.isfinite(r["temp"]) and math.isfinite(r["load_mwh"]):

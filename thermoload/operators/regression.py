@@ -214,8 +214,9 @@ def changepoint_candidates(
     A side with a single temperature has ``w = 0``, so its fit does not depend
     on ``b`` (those candidates tie exactly and the lowest wins).
 
-    Each row goes to the grid cell ``ceil((x - b_0)/step)``; one aggregation
-    gives each cell's count, means and within-cell (co)variances. A side's
+    Each row goes to the grid cell ``ceil(x/step)``; one aggregation, the only
+    pass over the rows, gives each cell's count, means and within-cell
+    (co)variances. A side's
     statistics are prefix (left) or suffix (right) sums over cells, taken by
     one window per location over at most a few hundred cells and candidates.
     Cell means are split into the grid index (summed exactly as integers) and
@@ -228,39 +229,50 @@ def changepoint_candidates(
     """
     rows = finite_rows(combined, x, y).select("location", F.col(x).alias("_t"), F.col(y).alias("_y"))
     inv = 1.0 / step
+    # One pass over the rows: each goes to its cell g of the absolute grid,
+    # holding temperatures in ((g - 1)*step, g*step], with its offset from the
+    # cell's top edge. Partial aggregation runs before the shuffle, so a
+    # location holding most rows adds to map-side partial sums, not to one task.
+    g = F.ceil(F.col("_t") * F.lit(inv)).cast("long")
+    on_grid = rows.select("location", g.alias("g"), "_t", (F.col("_t") - g / F.lit(inv)).alias("_d"), "_y")
+    grid_cells = on_grid.groupBy("location", "g").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("_t").alias("_tmax"),
+        F.avg("_d").alias("_dm"),
+        F.avg("_y").alias("_yr"),
+        F.var_pop("_d").alias("_vd"),
+        F.var_pop("_y").alias("_vy"),
+        F.covar_pop("_d", "_y").alias("_cdy"),
+    )
+    # Per-location statistics come from the cells (a few hundred per location).
+    # The lowest candidate b_0 is the top edge of the lowest occupied cell.
     stats = (
-        rows.groupBy("location")
+        grid_cells.groupBy("location")
         .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("_t").alias("_lo"),
-            F.max("_t").alias("_hi"),
-            F.avg("_y").alias("_my"),
+            F.sum("n").alias("_n"),
+            F.min("g").alias("_g0"),
+            F.max("_tmax").alias("_hi"),
+            (F.sum(F.col("n") * F.col("_yr")) / F.sum("n")).alias("_my"),
         )
         .where(F.col("_n") >= F.lit(min_rows))
         .withColumns(
             {
-                "_b0": F.ceil(F.col("_lo") * inv) / F.lit(inv),
-                "_bk": F.floor(F.col("_hi") * inv) / F.lit(inv),
+                "_b0": F.col("_g0") / F.lit(inv),
+                "_k": (F.floor(F.col("_hi") * inv) - F.col("_g0") + 1).cast("int"),
             }
         )
-        .withColumn("_k", (F.round((F.col("_bk") - F.col("_b0")) * inv) + 1).cast("int"))
-        .select("location", "_b0", "_k", "_my")
-    )
-    cell = F.ceil((F.col("_t") - F.col("_b0")) * F.lit(inv)).cast("long")
-    per_row = rows.join(stats, "location").select(
-        "location",
-        cell.alias("j"),
-        (F.col("_t") - (F.col("_b0") + cell * F.lit(step))).alias("_d"),
-        (F.col("_y") - F.col("_my")).alias("_yc"),
+        .select("location", "_g0", "_b0", "_k", "_my")
     )
     n = F.col("n")
-    cells = per_row.groupBy("location", "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("_d").alias("_dm"),
-        F.avg("_yc").alias("_ym"),
-        F.var_pop("_d").alias("_vd"),
-        F.var_pop("_yc").alias("_vy"),
-        F.covar_pop("_d", "_yc").alias("_cdy"),
+    cells = grid_cells.join(stats, "location").select(
+        "location",
+        (F.col("g") - F.col("_g0")).alias("j"),
+        "n",
+        "_dm",
+        (F.col("_yr") - F.col("_my")).alias("_ym"),
+        "_vd",
+        "_vy",
+        "_cdy",
     )
     dec = "decimal(38,0)"
     j = F.col("j")
