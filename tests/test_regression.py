@@ -145,3 +145,20 @@ def test_correlation_matches_numpy(spark):
         x, y = np.array(pts).T
         assert got[loc]["n"] == len(x)
         assert got[loc]["r"] == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9)
+
+
+def test_seasonal_sensitivity_matches_brute_force(spark):
+    combined = jobs._combined(spark, data_dir("sf0.01"))
+    season = {12: "winter", 1: "winter", 2: "winter", 3: "spring", 4: "spring", 5: "spring",
+              6: "summer", 7: "summer", 8: "summer", 9: "autumn", 10: "autumn", 11: "autumn"}
+    groups = defaultdict(list)
+    for r in combined.collect():
+        if r["temp"] is not None and r["load_mwh"] is not None and math.isfinite(r["temp"]) and math.isfinite(r["load_mwh"]):
+            groups[(r["location"], season[r["hour_utc"].month])].append((r["temp"], r["load_mwh"]))
+    got = {(r["location"], r["season"]): r for r in regression.seasonal_sensitivity(combined).collect()}
+    want = {k for k, pts in groups.items() if len(pts) >= 4}
+    assert set(got) == want
+    for key in want:
+        sse, b = brute_changepoint(groups[key])
+        assert got[key]["breakpoint"] == pytest.approx(b), key
+        assert got[key]["sse"] == pytest.approx(sse, rel=1e-6), key

@@ -6,7 +6,7 @@ the session time zone.
 """
 
 from thermoload.functions.numeric import is_finite, nan_to_null
-from thermoload.functions.time import day_of, floor_hour, parse_hour_label
+from thermoload.functions.time import day_of, floor_hour, parse_hour_label, season_of
 from thermoload.functions.weather import (
     obs_time,
     temp_status,

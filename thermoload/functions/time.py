@@ -37,3 +37,18 @@ def parse_hour_label(label: Column) -> Column:
         parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparsable load period: "), label)),
     ).otherwise(parsed)
+
+
+def season_of(ts: Column) -> Column:
+    """Meteorological season of a ``timestamp_ntz`` by its UTC month.
+
+    December to February is winter, March to May spring, June to August
+    summer and September to November autumn.
+    """
+    m = F.month(ts)
+    return (
+        F.when(m.isin(12, 1, 2), F.lit("winter"))
+        .when(m.isin(3, 4, 5), F.lit("spring"))
+        .when(m.isin(6, 7, 8), F.lit("summer"))
+        .when(m.isin(9, 10, 11), F.lit("autumn"))
+    )

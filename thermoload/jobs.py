@@ -479,6 +479,11 @@ def hourly_load_temp_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return regression.correlation(_combined(spark, data_dir))
 
 
+def weather_sensitivity_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating and cooling slopes and breakpoint of the hinge model per location and season."""
+    return regression.seasonal_sensitivity(_combined(spark, data_dir))
+
+
 def changepoint_balance_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakpoint of a two-sided heating/cooling hinge model per location."""
     return regression.changepoint_fit(_combined(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoload import config
-from thermoload.functions import is_finite, nan_to_null
+from thermoload.functions import is_finite, nan_to_null, season_of
 
 COEFS = ["const", "temp", "temp2"]
 
@@ -194,12 +194,13 @@ def changepoint_candidates(
     min_rows: int = 4,
     x: str = "temp",
     y: str = "load_mwh",
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Two-sided hinge model ``y = a + h*max(0, b - x) + c*max(0, x - b)`` per location.
 
     Candidate breakpoints ``b_j = b_0 + j*step`` run from the location's minimum
     rounded up to its maximum rounded down (to a multiple of ``step``). Returns
-    every candidate with its least-squares fit: ``location, b, a, h, c, sse``.
+    every candidate with its least-squares fit: the ``by`` columns, then ``b, a, h, c, sse``.
 
     The model is a continuous broken line with its knot at ``b``: the rows at
     or below ``b`` (left side) follow ``a - h*(x - b)``, the rows above it
@@ -227,15 +228,16 @@ def changepoint_candidates(
     cooling hinge is dropped. Locations with fewer than ``min_rows`` rows are
     skipped.
     """
-    rows = finite_rows(combined, x, y).select("location", F.col(x).alias("_t"), F.col(y).alias("_y"))
+    by = list(by or ["location"])
+    rows = finite_rows(combined, x, y).select(*by, F.col(x).alias("_t"), F.col(y).alias("_y"))
     inv = 1.0 / step
     # One pass over the rows: each goes to its cell g of the absolute grid,
     # holding temperatures in ((g - 1)*step, g*step], with its offset from the
     # cell's top edge. Partial aggregation runs before the shuffle, so a
     # location holding most rows adds to map-side partial sums, not to one task.
     g = F.ceil(F.col("_t") * F.lit(inv)).cast("long")
-    on_grid = rows.select("location", g.alias("g"), "_t", (F.col("_t") - g / F.lit(inv)).alias("_d"), "_y")
-    grid_cells = on_grid.groupBy("location", "g").agg(
+    on_grid = rows.select(*by, g.alias("g"), "_t", (F.col("_t") - g / F.lit(inv)).alias("_d"), "_y")
+    grid_cells = on_grid.groupBy(*by, "g").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("_t").alias("_tmax"),
         F.avg("_d").alias("_dm"),
@@ -247,7 +249,7 @@ def changepoint_candidates(
     # Per-location statistics come from the cells (a few hundred per location).
     # The lowest candidate b_0 is the top edge of the lowest occupied cell.
     stats = (
-        grid_cells.groupBy("location")
+        grid_cells.groupBy(*by)
         .agg(
             F.sum("n").alias("_n"),
             F.min("g").alias("_g0"),
@@ -261,11 +263,11 @@ def changepoint_candidates(
                 "_k": (F.floor(F.col("_hi") * inv) - F.col("_g0") + 1).cast("int"),
             }
         )
-        .select("location", "_g0", "_b0", "_k", "_my")
+        .select(*by, "_g0", "_b0", "_k", "_my")
     )
     n = F.col("n")
-    cells = grid_cells.join(stats, "location").select(
-        "location",
+    cells = grid_cells.join(stats, list(by)).select(
+        *by,
         (F.col("g") - F.col("_g0")).alias("j"),
         "n",
         "_dm",
@@ -277,7 +279,7 @@ def changepoint_candidates(
     dec = "decimal(38,0)"
     j = F.col("j")
     contrib = cells.select(
-        "location",
+        *by,
         "j",
         F.lit(False).alias("cand"),
         F.lit(None).cast("double").alias("_b0"),
@@ -297,7 +299,7 @@ def changepoint_candidates(
     )
     sums = ["sn", "sc", "scc", "sd", "sdd", "scd", "sy", "syy", "scy", "sdy", "wt", "wy", "wty"]
     cand = stats.where(F.col("_k") >= 1).select(
-        "location",
+        *by,
         F.explode(F.sequence(F.lit(0).cast("long"), (F.col("_k") - 1).cast("long"))).alias("j"),
         F.lit(True).alias("cand"),
         "_b0",
@@ -306,13 +308,13 @@ def changepoint_candidates(
     # Prefix sums over cells j' <= j, and suffix sums over j' > j. Both are
     # growing frames (unbounded preceding), which Spark evaluates in one pass;
     # a frame ending at unbounded following would be recomputed for every row.
-    by_location = Window.partitionBy("location")
-    left_w = by_location.orderBy("j").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    right_w = by_location.orderBy(F.desc("j")).rangeBetween(Window.unboundedPreceding, -1)
+    by_group = Window.partitionBy(*by)
+    left_w = by_group.orderBy("j").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    right_w = by_group.orderBy(F.desc("j")).rangeBetween(Window.unboundedPreceding, -1)
     grid = (
         contrib.unionByName(cand)
         .select(
-            "location",
+            *by,
             "j",
             "cand",
             "_b0",
@@ -329,7 +331,7 @@ def changepoint_candidates(
     zero = F.lit(0.0)
     sides = ("L", "R")
     grid = grid.select(
-        "location",
+        *by,
         "j",
         "_b0",
         *[F.coalesce(F.col(f"{p}_{k}"), F.lit(0)).alias(f"{p}_{k}") for p in sides for k in sums],
@@ -369,7 +371,7 @@ def changepoint_candidates(
             F.when((cnt > 0) & (vt > 0), cnt * vt / (vt + m * m)).otherwise(zero).alias(f"{p}w"),
         ]
 
-    staged = grid.select("location", "j", "_b0", *moments("L"), *moments("R"))
+    staged = grid.select(*by, "j", "_b0", *moments("L"), *moments("R"))
     staged = staged.select("*", *line("L"), *line("R"))
     lw, rw, lf, rf = F.col("Lw"), F.col("Rw"), F.col("Lf"), F.col("Rf")
     wsum = lw + rw
@@ -390,16 +392,16 @@ def changepoint_candidates(
         return F.when((F.col(f"{p}n") > 0) & (den > 0), num / den).otherwise(zero)
 
     fitted = staged.select(
-        "location",
+        *by,
         (F.col("_b0") + F.col("j") / F.lit(inv)).alias("b"),
         F.col("_a").alias("_ac"),
         (-slope_at("L")).alias("h"),
         slope_at("R").alias("c"),
         (F.col("Lsse") + F.col("Rsse") + F.col("_penalty")).alias("sse"),
     )
-    my = stats.select("location", "_my")
-    return fitted.join(my, "location").select(
-        "location", "b", (F.col("_ac") + F.col("_my")).alias("a"), "h", "c", "sse"
+    my = stats.select(*by, "_my")
+    return fitted.join(my, list(by)).select(
+        *by, "b", (F.col("_ac") + F.col("_my")).alias("a"), "h", "c", "sse"
     )
 
 
@@ -410,15 +412,17 @@ def changepoint_fit(
     x: str = "temp",
     y: str = "load_mwh",
     tie_tolerance: float = 1e-9,
+    by: list[str] | None = None,
 ) -> DataFrame:
-    """Best breakpoint per location of the hinge model (see ``changepoint_candidates``).
+    """Best breakpoint per group (``by``, default location) of the hinge model (see ``changepoint_candidates``).
 
     Residual sums within ``tie_tolerance`` (relative) of the best count as
     ties, since equal fits differ only by rounding; the lowest breakpoint
     among them wins.
     """
-    fitted = changepoint_candidates(combined, step, min_rows, x, y)
-    whole = Window.partitionBy("location")
+    by = list(by or ["location"])
+    fitted = changepoint_candidates(combined, step, min_rows, x, y, by)
+    whole = Window.partitionBy(*by)
     # Candidates whose SSE equals the minimum up to rounding are ties; the
     # lowest breakpoint among them wins. The window reuses the location
     # partitioning of the prefix sums, so it adds no shuffle.
@@ -426,12 +430,23 @@ def changepoint_fit(
     tied = fitted.withColumn("_min_sse", F.min("sse").over(whole)).where(
         F.col("sse") <= min_sse + F.lit(tie_tolerance) * F.greatest(min_sse, F.lit(1.0))
     )
-    best = tied.groupBy("location").agg(F.min_by(F.struct("b", "a", "h", "c", "sse"), F.col("b")).alias("_best"))
+    best = tied.groupBy(*by).agg(F.min_by(F.struct("b", "a", "h", "c", "sse"), F.col("b")).alias("_best"))
     return best.select(
-        "location",
+        *by,
         F.col("_best.b").alias("breakpoint"),
         F.col("_best.a").alias("a"),
         F.col("_best.h").alias("h"),
         F.col("_best.c").alias("c"),
         F.col("_best.sse").alias("sse"),
     )
+
+
+def seasonal_sensitivity(combined: DataFrame, step: float = 0.5, min_rows: int = 4) -> DataFrame:
+    """The hinge model fitted per location and meteorological season of ``hour_utc``.
+
+    ``h`` is the heating slope (load added per degree below the breakpoint)
+    and ``c`` the cooling slope (per degree above it), so comparing seasons
+    shows how heating and cooling response shift through the year.
+    """
+    seasonal = combined.withColumn("season", season_of(F.col("hour_utc")))
+    return changepoint_fit(seasonal, step, min_rows, by=["location", "season"])
