@@ -29,24 +29,26 @@ RECORDS = {
 PAGE = 3
 
 
-def fake_service(url, params, timeout):
-    """Serves RECORDS in pages; the first request for RA/S1 at offset 3 is throttled."""
-    key = (params["facets[parent][0]"], params.get("facets[subba][0]"))
-    off, n = int(params["offset"]), int(params["length"])
-    if key == ("RA", "S1") and off == 3 and not fake_service.throttled:
-        fake_service.throttled = True
-        return 429, '{"error": "too many requests"}'
-    recs = RECORDS.get(key, [])[off:off + n]
-    data = [
-        {"period": p, "parent": a, "parent-name": an, "subba": s, "subba-name": sn, "value": v}
-        for p, a, an, s, sn, v in recs
-    ]
-    if not data and off > 0:
-        return 200, "{}"
-    return 200, json.dumps({"response": {"total": str(len(RECORDS.get(key, []))), "data": data}})
-
-
-fake_service.throttled = False
+def fake_service(folder):
+    """Serves RECORDS in pages; the first request for RA/S1 at offset 3 is throttled, once for each ``folder``."""
+
+    def fetch(url, params, timeout):
+        key = (params["facets[parent][0]"], params.get("facets[subba][0]"))
+        off, n = int(params["offset"]), int(params["length"])
+        mark = os.path.join(folder, "throttled")
+        if key == ("RA", "S1") and off == 3 and not os.path.exists(mark):
+            open(mark, "w").close()
+            return 429, '{"error": "too many requests"}'
+        recs = [r for r in RECORDS.get(key, []) if r[0] <= params["end"]]
+        data = [
+            {"period": p, "parent": a, "parent-name": an, "subba": s, "subba-name": sn, "value": v}
+            for p, a, an, s, sn, v in recs[off : off + n]
+        ]
+        if not data and off > 0:
+            return 200, "{}"
+        return 200, json.dumps({"response": {"total": str(len(recs)), "data": data}})
+
+    return fetch
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,7 @@ def test_listings_cover_each_subarea(spark, subareas):
 def test_fetched_pages_round_trip(spark, subareas):
     listings = load_service.listing_requests(subareas, "2023-07-01T00", "2023-07-01T23")
     pages = load_service.fetch_pages(
-        listings, "made-up-key", "https://service.invalid/data", PAGE, throttle_pause=0.0, fetch=fake_service
+        listings, "made-up-key", "https://service.invalid/data", PAGE, throttle_pause=0.0, fetch=fake_service(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     ).cache()
     got = load.load_records(pages).collect()
     want = [r for recs in RECORDS.values() for r in recs]
@@ -85,6 +87,27 @@ def test_fetched_pages_round_trip(spark, subareas):
     pages.unpersist()
 
 
+def test_later_end_fetches_the_new_hours_from_the_last_page(spark, subareas):
+    fetch = fake_service(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = load_service.listing_requests(subareas, "2023-07-01T00", "2023-07-01T04")
+    get = lambda todo: load_service.fetch_pages(todo, "made-up-key", "https://service.invalid", PAGE, throttle_pause=0.0, fetch=fetch)
+    pages = get(first).checkpoint()
+    todo = load_service.resumed_listings(load_service.listing_requests(subareas, "2023-07-01T00", "2023-07-01T23"), pages)
+    same_rows(todo.select("parent", "subba", "next_offset").collect(), [("RA", "S1", 3), ("RA", "S2", 3), ("RB", "S3", 0)])
+    got = load.load_records(pages.unionByName(get(todo).checkpoint())).collect()
+    same_rows(got, [r for recs in RECORDS.values() for r in recs])
+
+
+@pytest.mark.parametrize("status", [500, 429])
+def test_an_error_fails_the_fetch(spark, subareas, status):
+    listings = load_service.listing_requests(subareas, "2023-07-01T00", "2023-07-01T23")
+    pages = load_service.fetch_pages(listings, "made-up-key", throttle_pause=0.0, fetch=lambda *a: (status, "{}"))
+    with pytest.raises(Exception, match=f"answered {status}"):
+        pages.collect()
+    with pytest.raises(ValueError, match="API key"):
+        load_service.fetch_pages(listings, "")
+
+
 def test_resume_starts_unseen_listings_at_zero(spark, subareas):
     listings = load_service.listing_requests(subareas, "2023-07-01T00", "2023-07-01T23")
     none = spark.createDataFrame([], load_service.PAGE_ROW_SCHEMA.replace("timestamp_ntz", "timestamp")).withColumn(
@@ -180,12 +203,11 @@ def test_full_refresh_equals_direct_build(spark, stations, subareas, archive_dir
         [], "page_id long, parent string, subba string, start_period string, end_period string, offset_rows long, "
         "page_length long, requested_at timestamp, status int, body string"
     )
-    fake_service.throttled = False
     result = full_refresh(
         spark, stations, _empty_inventory(spark), empty_lines, subareas, empty_pages, landing, root, "made-up-key",
         years=[2023], url_template="file://" + archive_dir + "/{year}/{station}.csv",
         service_url="https://service.invalid/data", start="2023-07-01T00", end="2023-07-01T23", page_size=PAGE,
-        fetch=fake_service,
+        fetch=fake_service(tempfile.mkdtemp(prefix="run-", dir="/tmp")),
     )
     combined = result.tables["hourly_weather_load"]
     # The same tables built directly from the refreshed raw tables.

@@ -49,6 +49,3 @@ LEGACY_LABEL_A = "IAD"
 LEGACY_REGION_A = "PJM"
 LEGACY_LABEL_B = "BOS"
 LEGACY_REGION_B = "ISNE"
-
-# Upper bound on rows of a dimension we are willing to broadcast.
-BROADCAST_MAX_ROWS = 200_000

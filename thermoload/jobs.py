@@ -13,12 +13,14 @@ pushes filters down to the Parquet scans.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload import config
+from thermoload.functions import load_value
 from thermoload.operators import analysis, combine, daily, heatwaves, load, quality, regression, weather
 from thermoload.sources import archive
 from thermoload.sources.tables import raw_table, tables_root, write_table
@@ -512,6 +514,23 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def revised_load_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sub-area hours whose load the service has since revised."""
+    current = raw_table(spark, data_dir, "load_service")
+    current = current.select("parent", "subba", "period", load_value(F.col("value")).alias("value_mwh"))
+    return quality.revised_hours(_records(spark, data_dir), current)
+
+
+def inherited_subarea_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sub-areas of one region that report the same hourly load."""
+    return quality.inherited_load(_records(spark, data_dir))
+
+
+def read_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all whole archive files, stored as ``archive_lines``."""
+    return _store(spark, archive.lines_of_files(raw_table(spark, data_dir, "archive_files")), "archive_lines")
+
+
 # ---------------------------------------------------------------- flows
 
 
@@ -527,28 +546,30 @@ def hourly_weather_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_heat_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily flow: stores the daily tables and returns the joined daily table."""
+    """The daily flow: stores the daily tables, prints their row counts and returns the joined daily table."""
     from thermoload.plans.daily import daily_run
 
     result = daily_run(
         _hourly_temp(spark, data_dir), _region_load(spark, data_dir), stations(spark, data_dir), tables_root(spark)
     )
+    for name, count in result.counts.items():
+        print(f"{name}: {count} rows")
     return result.tables["daily_heat_load"]
 
 
 def analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the figure tables from a freshly stored combined table; returns their row counts."""
-    from thermoload.plans.analysis import analysis_run
+    """Stores the figure tables from a freshly stored combined table; returns all their points in one table."""
+    from thermoload.plans.analysis import analysis_run, figure_points
 
     combined = _store(spark, _combined(spark, data_dir), "hourly_weather_load")
-    return analysis_run(combined, tables_root(spark)).counts_frame(spark)
+    return figure_points(analysis_run(combined, tables_root(spark)).tables)
 
 
 def incremental_weather_ingest(spark: SparkSession, data_dir: str, batch_files: int = 4) -> DataFrame:
     """Folds the inventory's files into the stored hourly table in landing order, a few files per batch."""
     from thermoload.plans import incremental
 
-    root = f"{tables_root(spark)}/incremental/{_run_tag()}"
+    root = _incremental_root(spark, data_dir)
     return incremental.incremental_weather_ingest(
         lines(spark, data_dir), weather_files(spark, data_dir), stations(spark, data_dir), root, batch_files
     )
@@ -558,11 +579,10 @@ def upsert_region_hourly_load(spark: SparkSession, data_dir: str, batch_pages: i
     """Applies the stored pages to the hourly regional load table in page_id order, in batches."""
     from thermoload.plans import incremental
 
-    root = f"{tables_root(spark)}/incremental/{_run_tag()}"
+    root = _incremental_root(spark, data_dir)
     return incremental.upsert_region_hourly_load(load_pages(spark, data_dir), root, batch_pages)
 
 
-def _run_tag() -> str:
-    import uuid
-
-    return uuid.uuid4().hex
+def _incremental_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder in which incremental tables over ``data_dir`` go on from call to call."""
+    return f"{tables_root(spark)}/incremental/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"

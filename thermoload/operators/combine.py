@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload import config
-from thermoload.operators.sizing import broadcast_if_small
 
 
 def station_region_map(stations: DataFrame) -> DataFrame:
@@ -23,8 +22,8 @@ def station_region_map(stations: DataFrame) -> DataFrame:
 
 
 def location_regions(stations: DataFrame) -> DataFrame:
-    """(location, region) for mapped stations, broadcast when small."""
-    return broadcast_if_small(station_region_map(stations).select("location", "region"))
+    """(location, region) for mapped stations."""
+    return station_region_map(stations).select("location", "region")
 
 
 def attach_region(by_location: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:

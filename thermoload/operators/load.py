@@ -111,14 +111,6 @@ def check_field_presence(values: dict) -> None:
         raise ValueError(f"load records lack required fields: {', '.join(missing)}")
 
 
-def validated_records(pages: DataFrame) -> DataFrame:
-    """Typed records after checking the batch eagerly (one aggregate pass)."""
-    recs = record_maps(pages)
-    row = recs.agg(*field_presence_metrics(recs)).first()
-    check_field_presence(row.asDict() if row else {})
-    return typed_records(recs)
-
-
 def hourly_load(records: DataFrame) -> DataFrame:
     """Sum of record values per region (record parent) and hour.
 

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from thermoload import config
 from thermoload.functions import obs_time, parse_hour_label, temp_status
 from thermoload.operators.load import SERVED, THROTTLED, page_payload
-from thermoload.operators.sizing import broadcast_if_small
-
-# Largest number of distinct column names a header report will gather.
-MAX_HEADER_COLUMNS = 10_000
 
 
 def temp_decode_quality(lines: DataFrame, missing: str = config.MISSING_TEMP) -> DataFrame:
@@ -29,11 +25,12 @@ def temp_decode_quality(lines: DataFrame, missing: str = config.MISSING_TEMP) ->
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Per file with repeats: lines, distinct lines and repeated lines.
 
-    Lines are grouped on all their columns first (NULL equals NULL in
-    grouping), which spreads a large file over many tasks, then folded per
-    file with a partial aggregation.
+    Lines are grouped by a digest of all their columns first (NULL differs
+    from empty text), which spreads a large file over many tasks and keeps
+    remarks out of the shuffle, then folded per file.
     """
-    per_line = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    line = F.sha2(F.to_json(F.struct(*[c for c in lines.columns if c != "file_name"]), {"ignoreNullFields": "false"}), 256)
+    per_line = lines.groupBy("file_name", line.alias("_line")).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_line.groupBy("file_name")
         .agg(F.sum("_copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
@@ -44,7 +41,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def late_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per listed file, lines whose reading year differs from the file's archive year."""
-    inventory = broadcast_if_small(files.select("file_name", "year").dropDuplicates(["file_name"]))
+    inventory = files.select("file_name", "year").dropDuplicates(["file_name"])
     ts = obs_time(F.col("DATE"))
     return (
         lines.select("file_name", ts.alias("ts"))
@@ -64,18 +61,12 @@ def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct header layouts with their file and line counts and missing columns.
 
     ``missing_columns`` lists, sorted, the column names found in some other
-    header but not in this one. The set of all column names is bounded by the
-    width of the file format, so it is gathered once on the driver (with a
-    hard bound) and applied as a literal; no row data passes through it.
+    header but not in this one. All column names together are one row, which
+    a scalar subquery hands to every header.
     """
     cols = F.split(F.col("header"), ",")
-    names = [
-        r[0]
-        for r in files.select(F.explode(cols).alias("c")).distinct().limit(MAX_HEADER_COLUMNS + 1).collect()
-    ]
-    if len(names) > MAX_HEADER_COLUMNS:
-        raise ValueError("too many distinct header columns to report on")
-    all_cols = F.array(*[F.lit(n) for n in sorted(names)]) if names else F.array().cast("array<string>")
+    names = files.select(F.explode(cols).alias("name")).agg(F.coalesce(F.collect_set("name"), F.array().cast("array<string>")))
+    all_cols = names.scalar()
     line_counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
     per_file = files.select("file_name", "header").join(line_counts, "file_name", "left")
     return per_file.groupBy("header").agg(
@@ -99,7 +90,7 @@ def inventory_check(files: DataFrame, lines: DataFrame) -> DataFrame:
 def unmapped_station_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """STATION texts that get no region, with line counts and whether the id is known."""
     per_station = lines.groupBy(F.col("STATION").alias("station")).agg(F.count(F.lit(1)).alias("lines"))
-    dim = broadcast_if_small(stations.select("station", "region").withColumn("_known", F.lit(True)))
+    dim = stations.select("station", "region").withColumn("_known", F.lit(True))
     return (
         per_station.join(dim, "station", "left")
         .where(F.col("region").isNull())
@@ -136,7 +127,7 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
         "page_id",
         "status",
         F.col("total").try_cast("double").cast("long").alias("_total"),
-        F.coalesce(F.size("records"), F.lit(0)).alias("_records"),
+        F.coalesce(F.array_size("records"), F.lit(0)).alias("_records"),
     )
     latest = per_page.where(status == SERVED).groupBy("parent", "subba", "offset_rows").agg(
         F.max_by("_records", F.struct("requested_at", "page_id")).alias("_records"),
@@ -170,7 +161,7 @@ def resume_plan(pages: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     parsed = page_payload(pages.select("parent", "subba", "offset_rows", "page_length", "requested_at", "page_id", "status", "body"))
-    n_records = F.coalesce(F.size("records"), F.lit(0))
+    n_records = F.coalesce(F.array_size("records"), F.lit(0))
     per_listing = parsed.groupBy("parent", "subba").agg(
         F.max(F.when(status == SERVED, (n_records < F.col("page_length")).cast("int"))).alias("_ended"),
         F.max_by(
@@ -244,3 +235,41 @@ def unmatched_hours(hourly_temp_df: DataFrame, region_load: DataFrame, stations_
     )
     cols = ["location", "region", "hour_utc", "side"]
     return no_load.select(*cols).unionByName(no_temp.select(*cols))
+
+
+def _subarea_hours(records: DataFrame) -> DataFrame:
+    """Load of each parent, sub-area and hour: the sum of its non-NULL values."""
+    return records.groupBy(
+        F.col("parent").alias("region"), "subba", parse_hour_label(F.col("period")).alias("hour_utc")
+    ).agg(F.sum("value_mwh").alias("load_mwh"))
+
+
+def revised_hours(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Sub-area hours that both sides have with different loads; NULL differs from every number.
+
+    Both sides hold records (``parent, subba, period, value_mwh``).
+    """
+    keys = ["region", "subba", "hour_utc"]
+    both = _subarea_hours(stored).withColumnRenamed("load_mwh", "stored_mwh").join(
+        _subarea_hours(current).withColumnRenamed("load_mwh", "current_mwh"), keys
+    )
+    return both.where(~F.col("stored_mwh").eqNullSafe(F.col("current_mwh")))
+
+
+def inherited_load(records: DataFrame) -> DataFrame:
+    """Pairs of sub-areas of a region with their common hours and those of equal load.
+
+    Equal loads throughout are a sign that the service gave the region's load
+    for each. Exact repeats of a record count once. Sub-areas meet by region
+    and hour, so a region's long history is spread over its hours.
+    """
+    once = records.select("parent", "subba", "period", "value_mwh").distinct()
+    hours = _subarea_hours(once).where("load_mwh IS NOT NULL AND subba IS NOT NULL")
+    other = hours.withColumnsRenamed({"subba": "subba_b", "load_mwh": "load_b"})
+    return (
+        hours.join(other, ["region", "hour_utc"])
+        .where("subba < subba_b")
+        .groupBy("region", F.col("subba").alias("subba_a"), "subba_b")
+        .agg(F.count("*").alias("hours"), F.count_if(F.col("load_mwh") == F.col("load_b")).alias("equal_hours"))
+        .withColumn("equal_share", F.col("equal_hours") / F.col("hours"))
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from thermoload import config
 from thermoload.functions import floor_hour, obs_time, temp_tenths
-from thermoload.operators.sizing import broadcast_if_small
 
 
 def station_labels(stations: DataFrame) -> DataFrame:
@@ -19,10 +18,10 @@ def label_stations(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``location``: the station's label, else the STATION text unchanged.
 
     The match is on the exact STATION text, so an id with a stray blank is an
-    unknown station. The label dimension is broadcast when small, which also
-    keeps a station holding a large share of the lines from skewing a join.
+    unknown station. The planner broadcasts the labels while their
+    size allows it, and adaptive execution splits a skewed join otherwise.
     """
-    labels = broadcast_if_small(
+    labels = (
         station_labels(stations).select(F.col("station").alias("_sid"), F.col("label").alias("_label"))
     )
     return (

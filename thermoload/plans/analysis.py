@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermoload.operators import analysis, regression
 from thermoload.plans.hourly import RunResult
@@ -27,3 +30,35 @@ def analysis_run(combined: DataFrame, root: str) -> RunResult:
     out.add("curvature_labels", write_table(regression.curvature_labels(curve, fit), root, "curvature_labels"))
     out.add("daily_mean_load", write_table(analysis.daily_mean_load(combined), root, "daily_mean_load"))
     return out
+
+
+def figure_points(tables: dict[str, DataFrame]) -> DataFrame:
+    """All points of the analysis figures: ``figure, location, series, temp, day_utc, load_mwh``.
+
+    ``bands`` has the mean load of each temperature band (``series``),
+    ``curve`` the fitted load at each temperature, ``label`` the text of each
+    curve (``series``) and where it stands, and ``daily`` the mean load of
+    each day. Columns that a figure has no use for are NULL.
+    """
+
+    def points(figure: str, df: DataFrame, load: str, series=None, temp=None, day=None) -> DataFrame:
+        return df.select(
+            F.lit(figure).alias("figure"),
+            "location",
+            (F.col(series) if series else F.lit(None).cast("string")).alias("series"),
+            (F.col(temp) if temp else F.lit(None).cast("double")).alias("temp"),
+            (F.col(day) if day else F.lit(None).cast("date")).alias("day_utc"),
+            F.col(load).alias("load_mwh"),
+        )
+
+    bands = tables["band_pivot"]
+    bands = bands.unpivot("location", [c for c in bands.columns if c != "location"], "band", "mean_load")
+    return reduce(
+        DataFrame.unionByName,
+        [
+            points("bands", bands, "mean_load", series="band"),
+            points("curve", tables["load_curve_points"], "predicted_load_mwh", temp="temp"),
+            points("label", tables["curvature_labels"], "label_load", series="label", temp="label_temp"),
+            points("daily", tables["daily_mean_load"], "mean_load_mwh", day="day_utc"),
+        ],
+    )

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 
 from thermoload.operators import combine, load, weather
-from thermoload.operators.sizing import broadcast_if_small
 from thermoload.sources.tables import read_table, write_table
 
 
@@ -29,7 +28,7 @@ class RunResult:
 
 def listed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of files that appear in the landed-file inventory."""
-    names = broadcast_if_small(files.select("file_name").distinct())
+    names = files.select("file_name").distinct()
     return lines.join(names, "file_name", "left_semi")
 
 

@@ -73,6 +73,9 @@ def _fetch_to(url: str, target: str, timeout: float) -> int:
                     break
                 out.write(chunk)
                 size += len(chunk)
+            announced = r.headers.get("Content-Length")
+        if announced is not None and size != int(announced):
+            raise OSError(f"the download ended after {size} of {announced} bytes")
         os.replace(tmp, target)
     finally:
         if os.path.exists(tmp):
@@ -98,7 +101,8 @@ def land_files(
 ) -> DataFrame:
     """Fetch each planned file into ``landing_dir``; one status row per file.
 
-    Status is 'landed', 'skipped' (already present, e.g. from a retried task)
+    Status is 'landed', 'skipped' (already present, e.g. from a retried task,
+    unless the plan calls the present file incomplete)
     or 'failed' with the error text; one failure does not stop the others.
     A landed or skipped file also reports its header line and landing time.
     The plan is spread over at most ``max_tasks`` tasks, which bounds the
@@ -113,7 +117,7 @@ def land_files(
             for row in pdf.itertuples(index=False):
                 url = url_template.format(year=row.year, station=row.station)
                 target = os.path.join(landing_dir, row.file_name)
-                if os.path.exists(target):
+                if row.reason != "incomplete" and os.path.exists(target):
                     out.append((row.station, row.year, row.file_name, url, "skipped", os.path.getsize(target),
                                 _header_line(target), _mtime(target), None))
                     continue
@@ -127,7 +131,7 @@ def land_files(
             yield pd.DataFrame(out, columns=[c.split()[0] for c in LANDING_SCHEMA.split(", ")])
 
     return (
-        plan.select("station", "year", "file_name")
+        plan.select("station", "year", "file_name", "reason")
         .repartition(max_tasks, "file_name")
         .mapInPandas(fetch, LANDING_SCHEMA)
     )
@@ -173,6 +177,7 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, inventory: DataFram
         paths = [os.path.join(landing_dir, f) for f in sorted(g["files"])]
         df = (
             spark.read.option("header", True)
+            .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .schema(schema)
             .csv(paths)
@@ -185,3 +190,38 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, inventory: DataFram
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+#: Text columns of an observation line, in the order of the raw table.
+OBSERVATION_COLUMNS = (
+    "STATION DATE SOURCE LATITUDE LONGITUDE ELEVATION NAME REPORT_TYPE CALL_SIGN QUALITY_CONTROL "
+    "WND CIG VIS TMP DEW SLP REM"
+).split()
+
+
+def _fields(line: F.Column) -> F.Column:
+    """The fields of a comma-separated line, without their quotes; an empty field is empty text."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    return F.transform(
+        raw, lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Observation lines of whole archive files: ``path`` and the observation columns, all text.
+
+    ``files`` holds ``path``, ``byte_size`` (announced, may be NULL) and
+    ``body``. A body shorter than announced is left out. Fields go to columns
+    by the names in the file's own header; absent and empty ones are NULL.
+    """
+    whole = files.where(F.col("byte_size").isNull() | (F.col("byte_size") == F.octet_length("body")))
+    rows = whole.select("path", F.split("body", "\r?\n").alias("lines")).select(
+        "path", _fields(F.col("lines")[0]).alias("names"), F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line")
+    )
+    fields = rows.where("line != ''").select("path", "names", _fields(F.col("line")).alias("fields"))
+
+    def column(name: str) -> F.Column:
+        place = F.array_position("names", F.lit(name))
+        return F.nullif(F.when(place > 0, F.get("fields", (place - 1).cast("int"))), F.lit("")).alias(name)
+
+    return fields.select("path", *map(column, OBSERVATION_COLUMNS))

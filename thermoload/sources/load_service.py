@@ -10,9 +10,9 @@ The fetched pages come back with the columns of the stored ``load_pages``
 table (``page_id``, ``parent``, ``subba``, ``start_period``, ``end_period``,
 ``offset_rows``, ``page_length``, ``requested_at``, ``status``, ``body``), so the
 page parser reads fetched and stored pages alike. Throttled answers (429) are
-kept as rows, retried after a pause, and ignored by the parser. Any other
-non-200 answer is kept as a row and ends that listing; the resume plan over
-the stored pages then names the offset to request next.
+kept as rows, retried after a pause, and ignored by the parser. A service that
+stays throttled, or gives any other answer than 200, fails the job: a listing
+cut short would look like one that ended.
 
 A task has no side effects besides its requests, so a task lost with its
 executor is simply rerun.
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload import config
+from thermoload.operators.load import SERVED
 from thermoload.operators.quality import resume_plan
 
 PAGE_ROW_SCHEMA = (
@@ -77,20 +78,23 @@ def listing_requests(
 def resumed_listings(listings: DataFrame, stored_pages: DataFrame) -> DataFrame:
     """Listings still to fetch after a stopped run, each with the offset to start at.
 
-    A listing that already ended in ``stored_pages`` is dropped, one that
-    stopped midway starts at its resume offset, and one without stored pages
-    starts at 0. Keys match NULL-safely, since a whole-region listing has a
-    NULL sub-area. Both sides are one row per listing.
+    A listing that stopped midway starts at its resume offset, one without
+    stored pages at 0. A listing that ended is dropped, unless it is now asked
+    for up to a later hour than any stored request: then it starts again at
+    its last page, which was short. Keys match NULL-safely, since a
+    whole-region listing has a NULL sub-area.
     """
-    state = stored_pages.select("parent", "subba").distinct().withColumn("_seen", F.lit(True))
-    plan = resume_plan(stored_pages).select("parent", "subba", "next_offset")
-    state = state.join(plan, ["parent", "subba"], "left")
-    state = state.select(F.col("parent").alias("_p"), F.col("subba").alias("_s"), "_seen", "next_offset")
-    cond = listings["parent"].eqNullSafe(state["_p"]) & listings["subba"].eqNullSafe(state["_s"])
-    joined = listings.join(state, cond, "left")
-    todo = joined.where(F.col("_seen").isNull() | F.col("next_offset").isNotNull())
-    return todo.select(
-        "parent", "subba", "start_period", "end_period", F.coalesce("next_offset", F.lit(0)).alias("next_offset")
+    last = F.max(F.when(F.col("status") == SERVED, F.col("offset_rows")))
+    state = stored_pages.groupBy("parent", "subba").agg(last.alias("_last"), F.max("end_period").alias("_end"))
+    plan = resume_plan(stored_pages).select(F.col("parent").alias("_p"), F.col("subba").alias("_s"), "next_offset")
+    state = state.withColumnsRenamed({"parent": "_sp", "subba": "_ss"})
+    seen = listings["parent"].eqNullSafe(state["_sp"]) & listings["subba"].eqNullSafe(state["_ss"])
+    open_ = listings["parent"].eqNullSafe(plan["_p"]) & listings["subba"].eqNullSafe(plan["_s"])
+    joined = listings.join(state, seen, "left").join(plan, open_, "left")
+    later = F.when(F.col("end_period") > F.col("_end"), F.coalesce("_last", F.lit(0)))
+    start = F.when(F.col("_end").isNull(), F.lit(0)).otherwise(F.coalesce("next_offset", later)).cast("long")
+    return joined.withColumn("next_offset", start).where("next_offset IS NOT NULL").select(
+        "parent", "subba", "start_period", "end_period", "next_offset"
     )
 
 
@@ -121,6 +125,8 @@ def fetch_pages(
     service's rate limit cares about. ``fetch`` replaces the HTTP client (for
     another transport, or a test double).
     """
+    if not api_key:
+        raise ValueError("the load service needs an API key")
     get = fetch or http_fetch
     cols = ["parent", "subba", "start_period", "end_period"]
     if "next_offset" in listings.columns:
@@ -128,7 +134,6 @@ def fetch_pages(
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for lst in pdf.itertuples(index=False):
                 start_at = getattr(lst, "next_offset", None)
                 offset = 0 if start_at is None or pd.isna(start_at) else int(start_at)
@@ -150,18 +155,18 @@ def fetch_pages(
                         params["facets[subba][0]"] = lst.subba
                     at = datetime.now(timezone.utc).replace(tzinfo=None)
                     status, body = get(url, params, timeout)
-                    rows.append((lst.parent, lst.subba, lst.start_period, lst.end_period, offset, page_size, at,
-                                 status, body))
+                    row = (lst.parent, lst.subba, lst.start_period, lst.end_period, offset, page_size, at, status, body)
+                    yield pd.DataFrame([row], columns=[c.split()[0] for c in PAGE_ROW_SCHEMA.split(", ")])
                     if status == 429 and throttled < throttle_retries:
                         throttled += 1
                         time.sleep(throttle_pause * throttled)
                         continue
-                    if status != 200 or _record_count(body) < page_size:
+                    if status != 200:
+                        raise OSError(f"the load service answered {status} for {lst.parent}/{lst.subba} at offset {offset}")
+                    if _record_count(body) < page_size:
                         break
                     offset += page_size
                     throttled = 0
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_ROW_SCHEMA.split(", ")])
-
     pages = (
         listings.select(*cols)
         .repartition(max_tasks, "parent", "subba")

@@ -1,11 +1,12 @@
 """Raw input tables and stored output tables.
 
 Raw tables are Parquet files named ``<name>.parquet`` inside one folder.
-Stored tables are Parquet folders under a tables root. A stored table is
-replaced atomically: the new version is written completely to a staging
-folder and then renamed into place, so a reader sees either the old or the
-new table, never a half-written one. A failed or stopped run leaves the
-previous version untouched, which makes every flow safe to rerun.
+A stored table is a folder of numbered versions under a tables root. A new
+version is written completely to a staging folder and then renamed to the next
+number, one atomic step, and readers take the highest number. So a reader sees
+either the old or the new table, a stopped run leaves the old one, and queries
+that still read an older version finish. Nothing here deletes versions: how
+long to keep them is for the owner of the folder to say.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Falls back to a folder under the tables root when the session names none.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tables_root(spark) + "/_checkpoints"
+        d = spark.conf.get("spark.checkpoint.dir", None) or tables_root(spark) + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
@@ -84,30 +85,33 @@ def write_table(
 ) -> DataFrame:
     """Replace table ``name`` under ``root`` with ``df`` and return a scan of it.
 
-    ``validate()`` runs after the data is staged and before it replaces the
-    old version, so a failed check (typically on metrics gathered during the
-    write with ``DataFrame.observe``) leaves the old table in place. The
-    replaced version is moved under ``_replaced/`` rather than deleted.
+    ``validate()`` runs after the data is staged and before it becomes the
+    current version, so a failed check (typically on metrics gathered during
+    the write with ``DataFrame.observe``) leaves the old table in place.
     """
     spark = df.sparkSession
-    run = uuid.uuid4().hex
-    staging = f"{root}/_staging/{name}/{run}"
-    final = f"{root}/{name}"
+    staging = f"{root}/_staging/{name}/{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     if validate is not None:
         validate()
-    if path_exists(spark, final):
-        _rename(spark, final, f"{root}/_replaced/{name}/{run}")
+    final = f"{root}/{name}/{max(_versions(spark, root, name), default=0) + 1:08d}"
     _rename(spark, staging, final)
-    return spark.read.parquet(final)
+    return spark.read.schema(df.schema).parquet(final)
+
+
+def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    return [int(n) for n in list_dir(spark, f"{root}/{name}") if n.isdigit()]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a stored table."""
-    return spark.read.parquet(f"{root}/{name}")
+    """Scan the current version of a stored table."""
+    versions = _versions(spark, root, name)
+    if not versions:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    return spark.read.parquet(f"{root}/{name}/{max(versions):08d}")
 
 
 def list_tables(spark: SparkSession, root: str) -> DataFrame:

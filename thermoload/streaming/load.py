@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoload.functions import parse_hour_label
 from thermoload.operators import combine, load
 from thermoload.streaming import weather as wstream
-from thermoload.streaming.sink import month_of, upsert
+from thermoload.streaming.sink import keyed_table, month_of, upsert
 
 LOAD_TABLE = "stream_region_hourly_load"
 COMBINED_TABLE = "stream_hourly_weather_load"
@@ -131,8 +131,10 @@ def start_hourly_weather_load(
             .distinct()
             .withColumn("month", month_of("hour_utc"))
         )
-        temp_tab = sp.read.parquet(f"{root}/{temp_name}").join(touched, ["location", "hour_utc", "month"], "left_semi")
-        load_tab = sp.read.parquet(f"{root}/{load_name}").drop("month")
+        temps = keyed_table(sp, root, temp_name, wstream.hourly_rows(t).schema)
+        loads = keyed_table(sp, root, load_name, load_rows(lo).schema)
+        temp_tab = temps.join(touched, ["location", "hour_utc", "month"], "left_semi")
+        load_tab = loads.join(touched.select("month").distinct(), "month", "left_semi").drop("month")
         joined = combine.join_hourly(temp_tab.drop("month"), load_tab, stations)
         live = joined.withColumns({"live": F.lit(True), "month": month_of("hour_utc")})
         # Touched keys without a valid row are kept as tombstones, so every

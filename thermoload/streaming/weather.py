@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoload import config
 from thermoload.functions import floor_hour
 from thermoload.operators import daily, heatwaves, weather
-from thermoload.streaming.sink import month_of, upsert
+from thermoload.streaming.sink import keyed_table, month_of, upsert
 
 HOURLY_TABLE = "stream_station_hourly_temp"
 
@@ -115,14 +115,14 @@ def start_heatwave_flags(
         batch = batch.persist()
         upsert(hourly_rows(batch), root, hourly_name, ["location", "hour_utc"], "month")
         days = batch.select("location", F.col("hour_utc").cast("date").alias("day_utc")).distinct()
-        hourly = sp.read.parquet(f"{root}/{hourly_name}")
+        hourly = keyed_table(sp, root, hourly_name, hourly_rows(batch).schema)
         touched_hours = hourly.withColumn("day_utc", F.col("hour_utc").cast("date")).join(
             days, ["location", "day_utc"], "left_semi"
         )
         new_days = daily.daily_temp(touched_hours.drop("day_utc")).withColumn("month", month_of("day_utc"))
         upsert(new_days, root, DAILY_TABLE, ["location", "day_utc"], "month")
         locs = days.select("location").distinct()
-        series = sp.read.parquet(f"{root}/{DAILY_TABLE}").join(locs, "location", "left_semi").drop("month")
+        series = keyed_table(sp, root, DAILY_TABLE, new_days.schema).join(locs, "location", "left_semi").drop("month")
         flags = heatwaves.flag_heatwaves(series, threshold, min_days).withColumn("month", month_of("day_utc"))
         upsert(flags, root, FLAG_TABLE, ["location", "day_utc"], "month")
         batch.unpersist()
