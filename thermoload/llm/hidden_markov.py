@@ -38,15 +38,24 @@ class Words:
     """What tasks know of the training words: counts of the frequent ones and totals."""
 
     counts: dict[bytes, int]
-    own: dict[bytes, int]
+    places: dict[bytes, int]
     tokens: int
     distinct: int
     texts: int
 
     def code(self, word: bytes) -> int:
-        """The word's class, or its negative minus one if the word is not a frequent one."""
-        known = self.own.get(word) or 1 + OWN_CLASSES + zlib.crc32(word[-3:]) % SHARED_CLASSES
-        return known if word in self.counts else -1 - known
+        """The word's place among the frequent ones, or its class, negative and minus one."""
+        place = self.places.get(word)
+        return place if place is not None else -1 - self.shared(word)
+
+    @staticmethod
+    def shared(word: bytes) -> int:
+        """The class of a word that has none of its own."""
+        return 1 + OWN_CLASSES + zlib.crc32(word[-3:]) % SHARED_CLASSES
+
+    def classes(self) -> np.ndarray:
+        """Classes of the frequent words by place, and of the end of a text at the very end."""
+        return np.array([k + 1 if k < OWN_CLASSES else self.shared(w) for k, w in enumerate(self.counts)] + [0])
 
 
 @dataclass
@@ -135,13 +144,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _sequences(texts: list[bytes | None], look: Lookup) -> list[np.ndarray]:
-    """Codes of the words of each text, and the end."""
-    return [np.fromiter(map(look.__getitem__, words), np.int64, len(words)) for words in map(_split, texts)]
+def _sequences(texts: list[list[bytes]], look: Lookup) -> list[np.ndarray]:
+    """Codes of the words of each text."""
+    return [np.fromiter(map(look.__getitem__, words), np.int64, len(words)) for words in texts]
 
 
-def _classes(codes: np.ndarray) -> np.ndarray:
-    return np.append(np.where(codes < 0, -1 - codes, codes), 0)
+def _classes(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Classes of coded words, and the end."""
+    return np.append(np.where(codes < 0, -1 - codes, frequent[np.maximum(codes, 0)]), 0)
 
 
 def fit(texts: DataFrame, words: Words, passes: int = 2, sample: int = 2000) -> Model:
@@ -153,7 +163,8 @@ def fit(texts: DataFrame, words: Words, passes: int = 2, sample: int = 2000) ->
     place = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - 2000, F.lit(1))).cast("int") + 1
     some = texts.select(F.xxhash64("text").alias("at"), F.substring("text", place, F.lit(2000)).alias("text")).orderBy("at")
     some = [row["text"].encode() for row in some.limit(sample).collect() if row["text"]]
-    codes = [_classes(c) for c in _sequences(some, Lookup(words.code))]
+    frequent = words.classes()
+    codes = [_classes(c, frequent) for c in _sequences([_split(text) for text in some], Lookup(words.code))]
     model = Model.of(np.random.default_rng(5).random((CLASSES + STATES + 1, STATES)))
     for _ in range(30 if codes else 0):
         model = Model.of(model.expected(codes))
@@ -164,7 +175,7 @@ def fit(texts: DataFrame, words: Words, passes: int = 2, sample: int = 2000) ->
         def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             look, total = Lookup(words.code), np.zeros((CLASSES + STATES + 1, STATES))
             for batch in slices(batches, "text"):
-                total += model.expected([_classes(c) for c in _sequences(_texts(batch), look)])
+                total += model.expected([_classes(c, frequent) for c in _sequences([_split(t) for t in _texts(batch)], look)])
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), *map(pa.array, total.T.copy())], ["row", *names])
 
         sums = texts.mapInArrow(run, ", ".join(["row int", *(f"{n} double" for n in names)]))
@@ -192,15 +203,17 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     texts = corpus.count()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = {bytes(row["word"]): row["n"] for row in top}
-    own = {word: k + 1 for k, word in enumerate(list(frequent)[:OWN_CLASSES])}
-    words = Words(frequent, own, tokens + texts, distinct + bool(texts), texts)
+    words = Words(frequent, {word: k for k, word in enumerate(frequent)}, tokens + texts, distinct + bool(texts), texts)
     model = fit(corpus, words)
 
+    by_place = words.classes()
+    logs = np.log10(np.array([*frequent.values(), 0]) + 0.5)
+
     def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CLASSES, 2), np.int64)
         for batch in batches:
             codes = np.array([words.code(word) for word in batch.column("word").to_pylist()], np.int64)
-            np.add.at(total, np.where(codes < 0, -1 - codes, codes), np.stack((batch.column("n").to_numpy(), np.ones(len(codes), np.int64)), axis=1))
+            np.add.at(total, _classes(codes, by_place)[:-1], np.stack((batch.column("n").to_numpy(), np.ones(len(codes), np.int64)), axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), *map(pa.array, total.T.copy())], ["class", "n", "v"])
 
     sizes = np.zeros((CLASSES, 2))
@@ -213,18 +226,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         look = Lookup(words.code)
         for batch in slices(batches, "text", 8 << 20):
             texts = _texts(batch)
-            sequences = _sequences(texts, look)
-            classes = [_classes(codes) for codes in sequences]
+            split = [_split(text) for text in texts]
+            sequences = _sequences(split, look)
+            classes = [_classes(codes, by_place) for codes in sequences]
             chance = model.log10(classes)
             columns: list[list] = [[] for _ in range(8)]
-            for number, text, codes, kinds, logs in zip(batch.column("id").to_pylist(), texts, sequences, classes, chance):
-                every = _split(text)
-                known = Counter(every[k] for k in np.flatnonzero(codes >= 0).tolist())
-                rare = Counter(every[k] for k in np.flatnonzero(codes < 0).tolist())
-                weights = sum(n * np.log10(frequent[w] + 0.5) for w, n in known.items())
-                inside = sum(n * np.log10(frequent[w] + 0.5) for w, n in known.items() if w in own)
-                rest = logs - inside - in_class[kinds[~alone[kinds]]].sum()
-                whole = (len(kinds), sum(known.values()), float(weights), float(rest))
+            for number, text, every, codes, kinds, log in zip(batch.column("id").to_pylist(), texts, split, sequences, classes, chance):
+                known = codes[codes >= 0]
+                rare = Counter(map(every.__getitem__, np.flatnonzero(codes < 0).tolist()))
+                rest = log - logs[known[known < OWN_CLASSES]].sum() - in_class[kinds[~alone[kinds]]].sum()
+                whole = (len(kinds), len(known), float(logs[known].sum()), float(rest))
                 digest = xxhash.xxh3_64_intdigest(text or b"") - (1 << 63)
                 # A text without rare words still has a row; its key holds a blank, as no word does.
                 for k, (word, n) in enumerate((rare or {b" %d" % digest: 0}).items()):
