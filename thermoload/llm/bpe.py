@@ -63,7 +63,7 @@ class BytePairs:
         self.lookahead = self._sufficient_lookahead([(raw[a], raw[b]) for a, b in pairs])
         self._cut = regex.compile(PRE_TOKENS)
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._pre_token = Lookup(lambda word: tuple(self.stream([word.encode()])))
+        self._pre_token = Lookup(self._tokens)
         self._after_blank = Lookup(self._word)
 
     @staticmethod
@@ -117,12 +117,15 @@ class BytePairs:
                     held = held[done:]
         yield from self._merged(held)
 
+    def _tokens(self, pre_token: str) -> tuple[int, ...]:
+        return tuple(self.stream([pre_token.encode()]))
+
     def _word(self, word: str):
         """Ids of a word after a blank; None if white space at its ends belongs to more than this word."""
         if not word or word[0].isspace() or word[-1].isspace():
             return None
         if word.isalpha():
-            return self._pre_token[" " + word]
+            return self._tokens(" " + word)
         return tuple(chain.from_iterable(map(self._pre_token.__getitem__, self._cut.findall(" " + word))))
 
     def _plain(self, text: str) -> Iterable[int]:
