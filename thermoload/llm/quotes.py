@@ -21,37 +21,45 @@ _MARKS = r"^[ \t]*(?:>[ \t]?)+"
 ANNOUNCES = r"(?i)^\W*(on|am|le|el)\b.{0,200}(wrote|schrieb|écrit|escribió)\s*:\s*$"
 
 
-def passages(text: Column) -> Column:
-    """Array of (level, body): runs of lines of the same depth, ended by a blank line too.
+def with_passages(rows: DataFrame) -> DataFrame:
+    """Add ``passages`` to rows with a ``text``: an array of (level, body).
 
-    Level 0 is the author's own text. Null gives an empty array.
+    A passage is a run of lines of the same depth; a blank line ends it too.
+    Level 0 is the author's own text. A null text has none. Every step is a
+    column of its own, because Spark computes an expression again wherever it
+    is repeated inside array functions.
     """
-    lines = F.split(F.translate(F.coalesce(text, F.lit("")), "\r\x01\x02", ""), "\n")
-    parsed = F.transform(
+    lines = F.split(F.translate(F.coalesce("text", F.lit("")), "\r\x01\x02", ""), "\n")
+    marks = F.transform(
         lines,
         lambda line: F.struct(
-            F.length(F.regexp_replace(F.regexp_substr(line, F.lit(_MARKS)), "[^>]", "")).alias("level"),
-            F.regexp_replace(line, _MARKS, "").alias("body"),
+            line.alias("line"),
+            F.when(line.contains(">"), F.coalesce(F.regexp_substr(line, F.lit(_MARKS)), F.lit(""))).otherwise("").alias("marks"),
         ),
     )
-    parsed = F.transform(parsed, lambda x: F.struct(F.coalesce(x["level"], F.lit(0)).alias("level"), F.rtrim(x["body"]).alias("body")))
-    before = F.concat(F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("body"))), parsed)
-    marked = F.zip_with(
-        parsed,
-        F.slice(before, F.lit(1), F.size(before) - 1),
-        lambda x, last: F.when(
-            (x["level"] != last["level"]) | (last["body"] == ""), F.concat(F.lit("\x01"), x["level"].cast("string"), F.lit("\x02"), x["body"])
-        ).otherwise(x["body"]),
+    parsed = F.transform(
+        "marks",
+        lambda x: F.struct(
+            (F.length(x["marks"]) - F.length(F.replace(x["marks"], F.lit(">"), F.lit("")))).alias("level"),
+            F.rtrim(x["line"].substr(F.length(x["marks"]) + 1, F.length(x["line"]))).alias("body"),
+        ),
     )
+
+    def tagged(x: Column, place: Column) -> Column:
+        last = F.get("parsed", place - 1)
+        goes_on = (x["level"] == last["level"]) & (last["body"] != "")
+        return F.when(goes_on, x["body"]).otherwise(F.concat(F.lit("\x01"), x["level"].cast("string"), F.lit("\x02"), x["body"]))
+
     pieces = F.transform(
-        F.split(F.array_join(marked, "\n"), "\x01"),
+        F.split(F.array_join(F.transform("parsed", tagged), "\n"), "\x01"),
         lambda piece: F.struct(
-            F.substring_index(piece, "\x02", 1).try_cast("int").alias("level"), F.trim(F.substring_index(piece, "\x02", -1)).alias("body")
+            F.substring_index(piece, "\x02", 1).try_cast("int").alias("level"),
+            F.btrim(F.substring_index(piece, "\x02", -1), F.lit(" \t\n\x0b\f")).alias("body"),
         ),
     )
-    return F.filter(
-        F.transform(pieces, lambda p: F.struct(p["level"].alias("level"), F.regexp_replace(p["body"], r"^\s+|\s+$", "").alias("body"))),
-        lambda p: p["level"].isNotNull() & (p["body"] != ""),
+    found = rows.withColumn("marks", marks).withColumn("parsed", parsed).withColumn("pieces", pieces)
+    return found.withColumn("passages", F.filter("pieces", lambda p: p["level"].isNotNull() & (p["body"] != ""))).drop(
+        "marks", "parsed", "pieces"
     )
 
 
@@ -79,11 +87,18 @@ def link_replies(
     """
     scope = F.col(scope_col) if scope_col else F.lit(0)
     rows = messages.select(scope.alias("scope"), F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.dropna(subset=["id", "sent"]).groupBy("id").agg(F.min(F.struct("sent", "scope", "text")).alias("row")).select("id", "row.*")
-    parsed = rows.select("scope", "id", "sent", passages(F.col("text")).alias("passages"))
-    every = parsed.select("scope", "id", "sent", F.explode("passages").alias("passage")).select("scope", "id", "sent", "passage.*")
-    hashed = every.withColumn("normal", _normal(F.col("body"))).where("normal != ''")
-    hashed = hashed.select("scope", "id", "sent", "level", F.length("normal").alias("chars"), F.sha2("normal", 256).alias("hash"))
+    own = F.filter("passages", lambda p: (p["level"] == 0) & ~p["body"].rlike(ANNOUNCES))
+    normal = F.transform("passages", lambda p: F.struct(p["level"].alias("level"), _normal(p["body"]).alias("normal")))
+    hashes = F.transform(
+        F.filter("normal", lambda p: p["normal"] != ""),
+        lambda p: F.struct(p["level"].alias("level"), F.length(p["normal"]).alias("chars"), F.unhex(F.sha2(p["normal"], 256)).alias("hash")),
+    )
+    parsed = with_passages(rows.dropna(subset=["id", "sent"])).withColumn("normal", normal)
+    parsed = parsed.select(
+        "id", "sent", "scope", F.array_join(F.transform(own, lambda p: p["body"]), "\n\n").alias("text"), hashes.alias("hashes")
+    )
+    parsed = stored(parsed.groupBy("id").agg(F.min(F.struct("sent", "scope", "text", "hashes")).alias("row")).select("id", "row.*"))
+    hashed = parsed.select("scope", "id", "sent", F.inline("hashes"))
     authors = hashed.where("level = 0").groupBy("scope", "hash").agg(F.min(F.struct("sent", "id")).alias("author"))
     linked = (
         hashed.where("level > 0")
@@ -92,11 +107,10 @@ def link_replies(
         .groupBy("id", "level", "author")
         .agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
     )
-    parents = linked.groupBy("id").agg(
-        F.max_by("author.id", F.struct(-F.col("level"), "chars", "author")).alias("parent"), F.sum("n").alias("n_linked")
-    )
+    nearest = F.max_by("author.id", F.struct(-F.col("level"), "chars", "author"))
+    parents = stored(linked.groupBy("id").agg(nearest.alias("parent"), F.sum("n").alias("n_linked")))
 
-    up = stored(parents.select("id", "parent", F.lit(1).alias("steps"), F.lit(False).alias("done")))
+    up = parents.select("id", "parent", F.lit(1).alias("steps"), F.lit(False).alias("done"))
     while not up.where("NOT done").isEmpty():
         further = up.select(F.col("id").alias("parent"), F.col("parent").alias("above"), F.col("steps").alias("more"))
         up = stored(
@@ -107,9 +121,8 @@ def link_replies(
                 F.col("above").isNull().alias("done"),
             )
         )
-    own = F.filter("passages", lambda p: (p["level"] == 0) & ~p["body"].rlike(ANNOUNCES))
     return (
-        parsed.select("id", "sent", F.array_join(F.transform(own, lambda p: p["body"]), "\n\n").alias("text"))
+        parsed.select("id", "sent", "text")
         .join(parents, "id", "left")
         .join(up.select("id", F.col("parent").alias("thread"), "steps"), "id", "left")
         .select(
