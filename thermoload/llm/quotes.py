@@ -110,17 +110,22 @@ def link_replies(
     nearest = F.max_by("author.id", F.struct(-F.col("level"), "chars", "author"))
     parents = stored(linked.groupBy("id").agg(nearest.alias("parent"), F.sum("n").alias("n_linked")))
 
-    up = parents.select("id", "parent", F.lit(1).alias("steps"), F.lit(False).alias("done"))
-    while not up.where("NOT done").isEmpty():
+    # Only messages that have not reached their thread's first message take the next step.
+    up = pending = parents.select("id", "parent", F.lit(1).alias("steps"))
+    ended = up.limit(0)
+    while not pending.isEmpty():
         further = up.select(F.col("id").alias("parent"), F.col("parent").alias("above"), F.col("steps").alias("more"))
-        up = stored(
-            up.join(further, "parent", "left").select(
+        moved = stored(
+            pending.join(further, "parent", "left").select(
                 "id",
                 F.coalesce("above", "parent").alias("parent"),
                 (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
                 F.col("above").isNull().alias("done"),
             )
         )
+        ended = ended.unionByName(moved.where("done").drop("done"))
+        pending = moved.where("NOT done").drop("done")
+        up = ended.unionByName(pending)
     return (
         parsed.select("id", "sent", "text")
         .join(parents, "id", "left")
