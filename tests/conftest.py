@@ -14,7 +14,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["weather_obs", "weather_files", "stations", "subareas", "load_pages"]
+RAW_TABLES = ["weather_obs", "weather_files", "stations", "subareas", "load_pages", "load_service"]
 
 
 def data_dir(name: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from thermoload import config
 from thermoload.functions import load_value
 from thermoload.operators import analysis, combine, daily, heatwaves, load, quality, regression, weather
-from thermoload.sources import archive
+from thermoload.sources import archive, load_service
 from thermoload.sources.tables import raw_table, tables_root, write_table
 
 
@@ -521,6 +521,23 @@ def revised_load_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revised_hours(_records(spark, data_dir), current)
 
 
+def fetch_load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages of every sub-area's listing, made from the service's bulk table and stored as ``fetched_pages``."""
+    listings = load_service.listing_requests(subareas(spark, data_dir))
+    pages = load_service.pages_of_table(listings, raw_table(spark, data_dir, "load_service"))
+    return _store(spark, pages, "fetched_pages")
+
+
+def catch_up_load_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly regional load after fetching only what the stored pages lack."""
+    from thermoload.plans.catch_up import catch_up_load
+
+    def fetch(listings: DataFrame) -> DataFrame:
+        return load_service.pages_of_table(listings, raw_table(spark, data_dir, "load_service"))
+
+    return catch_up_load(load_pages(spark, data_dir), fetch, tables_root(spark)).tables["region_hourly_load"]
+
+
 def inherited_subarea_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sub-areas of one region that report the same hourly load."""
     return quality.inherited_load(_records(spark, data_dir))

@@ -31,6 +31,7 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from thermoload import config
 from thermoload.operators.load import SERVED
@@ -174,3 +175,54 @@ def fetch_pages(
     )
     page_id = F.xxhash64("parent", "subba", "start_period", "end_period", "offset_rows", "requested_at")
     return pages.select(page_id.alias("page_id"), *[c.split()[0] for c in PAGE_ROW_SCHEMA.split(", ")])
+
+
+def pages_of_table(listings: DataFrame, records: DataFrame, page_size: int = config.LOAD_PAGE_SIZE) -> DataFrame:
+    """Answer listing requests from a table of the service's records, without HTTP.
+
+    For services that also publish their records in bulk. ``records`` holds
+    ``record_id``, ``parent``, ``subba``, ``period``, ``value``, ``parent_name``
+    and ``subba_name``. The result equals what ``fetch_pages`` would store,
+    without the empty page that can end a listing. A NULL start or end leaves
+    the period open on that side. A listing's records are numbered in one
+    window: their number is bounded by a region's hours and sub-areas.
+    """
+    start_at = F.col("next_offset") if "next_offset" in listings.columns else F.lit(0)
+    asked = listings.select(
+        F.struct("parent", "subba", "start_period", "end_period", F.coalesce(start_at, F.lit(0)).alias("first")).alias("listing")
+    )
+    areas = asked.where("listing.subba IS NOT NULL")
+    one = areas.join(records, (records["parent"] == areas["listing.parent"]) & (records["subba"] == areas["listing.subba"]))
+    regions = asked.where("listing.subba IS NULL")
+    whole = regions.join(records, records["parent"] == regions["listing.parent"])
+    within = F.coalesce(F.col("period") >= F.col("listing.start_period"), F.lit(True)) & F.coalesce(
+        F.col("period") <= F.col("listing.end_period"), F.lit(True)
+    )
+    record = F.struct(
+        "period", "subba", F.col("subba_name").alias("subba-name"), "parent", F.col("parent_name").alias("parent-name"), "value"
+    )
+    listing = Window.partitionBy("listing")
+    placed = one.unionByName(whole).where(within).select(
+        "listing",
+        record.alias("record"),
+        (F.row_number().over(listing.orderBy("period", "record_id")) - 1).alias("place"),
+        F.count("*").over(listing).cast("string").alias("total"),
+    )
+    page = F.floor((F.col("place") - F.col("listing.first")) / page_size)
+    pages = placed.where("place >= listing.first").groupBy("listing", "total", page.alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "record"))).alias("rows")
+    )
+    response = F.struct(F.struct("total", F.transform("rows", lambda x: x["record"]).alias("data")).alias("response"))
+    answered = pages.select(
+        "listing.parent",
+        "listing.subba",
+        "listing.start_period",
+        "listing.end_period",
+        (F.col("listing.first") + F.col("page") * page_size).cast("long").alias("offset_rows"),
+        F.lit(page_size).cast("long").alias("page_length"),
+        F.to_timestamp_ntz(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).alias("requested_at"),
+        F.lit(SERVED).alias("status"),
+        F.to_json(response, {"ignoreNullFields": "false"}).alias("body"),
+    )
+    page_id = F.xxhash64("parent", "subba", "start_period", "end_period", "offset_rows", "requested_at")
+    return answered.select(page_id.alias("page_id"), "*")

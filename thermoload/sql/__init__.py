@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each ``<name>.sql`` file is one SELECT over the raw tables (``weather_obs``,
-``weather_files``, ``stations``, ``subareas``, ``load_pages``) or over other
+``weather_files``, ``stations``, ``subareas``, ``load_pages``, ``load_service``) or over other
 files of this folder, referenced by file name. ``statement(name)`` inlines the
 referenced files as common table expressions, giving one self-contained query.
 These queries restate what each job returns in a second engine; the tests
