@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.llm.shared import slices
+from thermoload.llm.shared import slices, worker_model
 
 _APART = re.compile(r"[\W_]+")
 
@@ -80,9 +80,6 @@ class Finder:
                 yield number, distance
 
 
-_finders: dict[tuple, Finder] = {}
-
-
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -122,13 +119,10 @@ def benchmark_matches(
 
 
 def _search(texts: list[tuple[int, str]], error_share: float):
-    key = (hash(tuple(texts)), error_share)
+    key = ("benchmark", hash(tuple(texts)), error_share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _finders:
-            _finders.clear()
-            _finders[key] = Finder(texts, error_share)
-        finder = _finders[key]
+        finder = worker_model(key, lambda: Finder(texts, error_share))
         for batch in slices(batches, "text") if texts else ():
             hits = [
                 (number, item, distance)

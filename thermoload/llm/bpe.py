@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.llm.shared import Lookup, slices
+from thermoload.llm.shared import Lookup, slices, worker_model
 
 #: How byte-level vocabularies cut text before merging.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,17 +154,12 @@ class BytePairs:
         return "".join(parts) + state.decode(b"", True)
 
 
-_loaded: dict[str, BytePairs] = {}
-
-
 def vocabulary(path: str) -> BytePairs:
     """The coder of a vocabulary file, made once in each Python worker."""
     with open(path, encoding="utf-8") as f:
         text = f.read()
     key = hashlib.sha256(text.encode()).hexdigest()
-    if key not in _loaded:
-        _loaded[key] = BytePairs(text)
-    return _loaded[key]
+    return worker_model(("byte pairs", key), lambda: BytePairs(text))
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

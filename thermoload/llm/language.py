@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.llm.shared import slices
+from thermoload.llm.shared import slices, worker_model
 from thermoload.llm.words import column_bytes
 
 WIDTHS = (2, 3, 4)
@@ -163,19 +163,22 @@ def identify(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.select("id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
 
+    key = ("language", network and hash(network.out.tobytes()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = worker_model(key, lambda: network)
         for batch in slices(batches, "text", 1 << 18):
             names, scores = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
-            if network:
+            if held:
                 data, at = column_bytes(batch.column("text"))
                 windows, text = _windows(data, at)
-                total = np.zeros((batch.num_rows, len(network.languages)))
+                total = np.zeros((batch.num_rows, len(held.languages)))
                 for k in range(0, len(windows), 32):
-                    np.add.at(total, text[k : k + 32], network.probabilities(windows[k : k + 32]))
+                    np.add.at(total, text[k : k + 32], held.probabilities(windows[k : k + 32]))
                 total /= np.maximum(np.bincount(text, minlength=batch.num_rows), 1)[:, None]
                 letters = np.array(batch.column("letters").to_pylist(), bool)
                 scores = np.where(letters, total.max(axis=1), 0.0)
-                names = [network.languages[k] if ok else "und" for k, ok in zip(total.argmax(axis=1), letters)]
+                names = [held.languages[k] if ok else "und" for k, ok in zip(total.argmax(axis=1), letters)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(names, pa.string()), pa.array(np.minimum(scores, 1.0))], ["id", "lang_pred", "score"]
             )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,6 +42,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             yield batch.slice(start)
 
 
+_model: dict = {}
+
+
+def worker_model(key: object, make: Callable[[], object]) -> object:
+    """What ``make()`` gives, kept by this Python worker until it needs another model.
+
+    A worker serves many tasks and stages, so a model is made once for them;
+    holding only the last keeps memory from adding up over a pipeline.
+    """
+    if key not in _model:
+        _model.clear()
+        gc.collect()
+        _model[key] = make()
+    return _model[key]
+
+
 class Lookup(dict):
     """A dictionary that computes absent values.
 

@@ -15,22 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from thermoload.llm.shared import Lookup, slices
+from thermoload.llm.shared import Lookup, slices, worker_model
 from thermoload.sources.tables import path_exists
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 
-_counts: dict[str, Lookup] = {}
-
-
 def _word_counts(path: str, version: str) -> Lookup:
     """Token counts of single words, kept by each Python worker."""
-    if version not in _counts:
+
+    def make() -> Lookup:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _counts[version] = Lookup(lambda word: len(tokenizer.encode(word.decode(), add_special_tokens=False).ids))
-    return _counts[version]
+        return Lookup(lambda word: len(tokenizer.encode(word.decode(), add_special_tokens=False).ids))
+
+    return worker_model(("token counts", version), make)
 
 
 def count_tokens(
