@@ -28,9 +28,9 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised: no text, no letters, or no language with a third of the evidence."""
-    whole = docs.select(F.struct("*").alias("doc"), "text")
-    found = language.identify(whole, language.train(docs), id_col="doc")
-    return found.where("lang_pred != 'und' AND score >= 0.34").select("doc.*")
+    found = language.language_of(language.train(docs), F.col("text"))
+    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    return judged.where("found.lang_pred != 'und' AND found.score >= 0.34").select("doc.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ applied to every window of every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.llm.shared import slices, worker_model
@@ -152,6 +151,37 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     return fit(windows, [r["lang"] for r in drawn])
 
 
+def language_of(network: ByteNetwork | None, text: Column) -> Column:
+    """Struct (``lang_pred``, ``score``) of a whole text, as ``identify`` describes it.
+
+    Only the text goes to Python; the other columns of its row stay in Spark.
+    """
+    key = ("language", network and hash(network.out.tobytes()))
+
+    @F.arrow_udf("lang_pred string, score double")
+    def found(texts: pa.Array, letters: pa.Array) -> pa.Array:
+        held = worker_model(key, lambda: network)
+        names, scores = [], []
+        for batch in slices([pa.RecordBatch.from_arrays([texts, letters], ["text", "letters"])], "text", 1 << 18):
+            if not held:
+                names += ["und"] * batch.num_rows
+                scores += [0.0] * batch.num_rows
+                continue
+            data, at = column_bytes(batch.column("text"))
+            windows, owner = _windows(data, at)
+            total = np.zeros((batch.num_rows, len(held.languages)))
+            for k in range(0, len(windows), 32):
+                np.add.at(total, owner[k : k + 32], held.probabilities(windows[k : k + 32]))
+            total /= np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)[:, None]
+            known = np.array(batch.column("letters").to_pylist(), bool)
+            scores += np.where(known, np.minimum(total.max(axis=1), 1.0), 0.0).tolist()
+            names += [held.languages[k] if ok else "und" for k, ok in zip(total.argmax(axis=1), known)]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    text = text.cast("string")
+    return found(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (``id_col``, ``lang_pred``, ``score``): the language of each whole text.
 
@@ -160,28 +190,4 @@ def identify(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id
     nothing to learn from are ``und`` with score 0. Ids may be null or
     repeated; each row is answered for itself. Other columns are not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.select("id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-
-    key = ("language", network and hash(network.out.tobytes()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = worker_model(key, lambda: network)
-        for batch in slices(batches, "text", 1 << 18):
-            names, scores = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
-            if held:
-                data, at = column_bytes(batch.column("text"))
-                windows, text = _windows(data, at)
-                total = np.zeros((batch.num_rows, len(held.languages)))
-                for k in range(0, len(windows), 32):
-                    np.add.at(total, text[k : k + 32], held.probabilities(windows[k : k + 32]))
-                total /= np.maximum(np.bincount(text, minlength=batch.num_rows), 1)[:, None]
-                letters = np.array(batch.column("letters").to_pylist(), bool)
-                scores = np.where(letters, total.max(axis=1), 0.0)
-                names = [held.languages[k] if ok else "und" for k, ok in zip(total.argmax(axis=1), letters)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names, pa.string()), pa.array(np.minimum(scores, 1.0))], ["id", "lang_pred", "score"]
-            )
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return docs.select(F.col(id_col), language_of(network, F.col(text_col)).alias("found")).select(id_col, "found.*")
