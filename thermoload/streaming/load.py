@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoload.functions import parse_hour_label
 from thermoload.operators import combine, load
 from thermoload.streaming import weather as wstream
+from thermoload.streaming.page_hours import HOURLY_LOAD, apply_pages
 from thermoload.streaming.sink import keyed_table, month_of, upsert
 
 LOAD_TABLE = "stream_region_hourly_load"
@@ -16,35 +16,11 @@ COMBINED_TABLE = "stream_hourly_weather_load"
 
 
 def page_stream(spark: SparkSession, pages_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load-page files of ``pages_dir`` (Parquet) as a stream."""
+    """Served load pages from the files of ``pages_dir`` (Parquet) as a stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(pages_dir)
-
-
-def served_records(pages: DataFrame) -> DataFrame:
-    """Records of served pages, each (parent, subba, offset_rows) page counted once.
-
-    A repeated page carries the same body as its first copy, so the first to
-    arrive is kept; the set of seen page keys is streaming state, so a repeat
-    is dropped however late it comes. A non-number value fails the query.
-    """
-    served = pages.where(F.col("status") == load.SERVED).dropDuplicates(["parent", "subba", "offset_rows"])
-    recs = load.page_payload(served.select("body")).select(F.explode("records").alias("rec"))
-    return load.typed_records(recs)
-
-
-def load_state(pages: DataFrame) -> DataFrame:
-    """Running per (region, hour) load sums and value counts."""
-    recs = served_records(pages)
-    return recs.groupBy(
-        F.col("parent").alias("region"), parse_hour_label(F.col("period")).alias("hour_utc")
-    ).agg(F.sum("value_mwh").alias("load_mwh"))
-
-
-def load_rows(state_rows: DataFrame) -> DataFrame:
-    return state_rows.select("region", "hour_utc", "load_mwh", month_of("hour_utc").alias("month"))
+    return reader.parquet(pages_dir).where(F.col("status") == load.SERVED)
 
 
 def start_region_hourly_load(
@@ -56,17 +32,20 @@ def start_region_hourly_load(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``stream_region_hourly_load`` up to date from page files."""
+    """Keep ``stream_region_hourly_load`` up to date from page files.
+
+    The latest request of a page counts, in whatever order its copies arrive.
+    A value that is not a number fails the query.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert(load_rows(batch), root, LOAD_TABLE, ["region", "hour_utc"], "month")
+        apply_pages(batch, root, LOAD_TABLE, f"{checkpoint}/load-work/{batch_id}")
         batch.unpersist()
 
     w = (
-        load_state(page_stream(spark, pages_dir, schema, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/load")
+        page_stream(spark, pages_dir, schema, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{checkpoint}/load")
         .foreachBatch(sink)
     )
     w = w.trigger(availableNow=True) if available_now else w
@@ -87,52 +66,36 @@ def start_hourly_weather_load(
 ) -> StreamingQuery:
     """Maintain the combined hourly table from the line and page streams.
 
-    Both streams feed one query (a union of the two running aggregates under a
-    common schema), so one sink owns the combined table. Each micro-batch
-    upserts the changed location-hours and region-hours into their tables,
-    then recomputes the combined rows of every location-hour they touch from
-    those tables: a row appears once both sides exist, and disappears (is
-    stored with ``live`` false) when its load sum leaves the valid range, and
-    comes back when it returns.
+    Both streams feed one query (a union of running temperature sums and of
+    pages), so one sink owns the combined table. Each micro-batch upserts the
+    changed location-hours and region-hours into their tables, then recomputes
+    the combined rows of every location-hour they touch from those tables: a
+    row appears once both sides exist, and disappears (is stored with ``live``
+    false) when its load sum leaves the valid range, and comes back when it
+    returns.
     """
-    recs = served_records(page_stream(spark, pages_dir, pages_schema, max_files_per_trigger))
+    pages = page_stream(spark, pages_dir, pages_schema, max_files_per_trigger).select(F.struct("*").alias("page"))
     readings = wstream.labelled_readings(wstream.line_stream(spark, lines_dir, lines_schema, max_files_per_trigger), stations)
-    unified = readings.select(
-        F.lit("T").alias("kind"),
-        F.col("location").alias("key"),
-        F.col("hour_utc"),
-        F.col("tenths").cast("double").alias("v"),
-    ).unionByName(
-        recs.select(
-            F.lit("L").alias("kind"),
-            F.col("parent").alias("key"),
-            parse_hour_label(F.col("period")).alias("hour_utc"),
-            F.col("value_mwh").alias("v"),
-        )
-    )
-    state = unified.groupBy("kind", "key", "hour_utc").agg(F.sum("v").alias("v_sum"), F.count("v").alias("v_n"))
+    sums = readings.groupBy("location", "hour_utc").agg(F.sum("tenths").alias("tenths_sum"), F.count("tenths").alias("readings"))
+    changes = sums.select(F.struct("*").alias("sums")).unionByName(pages, allowMissingColumns=True)
     regions = combine.station_region_map(stations).select("location", "region")
     temp_name, load_name = f"{COMBINED_TABLE}_temp", f"{COMBINED_TABLE}_load"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         batch = batch.persist()
-        t = batch.where(F.col("kind") == "T").select(
-            F.col("key").alias("location"), "hour_utc", F.col("v_sum").alias("tenths_sum"), F.col("v_n").alias("readings")
-        )
-        lo = batch.where(F.col("kind") == "L").select(
-            F.col("key").alias("region"), "hour_utc", F.col("v_sum").alias("load_mwh")
-        )
-        upsert(wstream.hourly_rows(t), root, temp_name, ["location", "hour_utc"], "month")
-        upsert(load_rows(lo), root, load_name, ["region", "hour_utc"], "month")
+        work = f"{checkpoint}/combined-work/{batch_id}"
+        temp_rows = wstream.hourly_rows(batch.where(F.col("sums").isNotNull()).select("sums.*"))
+        upsert(temp_rows, root, temp_name, ["location", "hour_utc"], "month", work=work)
+        load_hours = apply_pages(batch.where(F.col("page").isNotNull()).select("page.*"), root, load_name, work)
         touched = (
-            t.select("location", "hour_utc")
-            .unionByName(lo.join(regions, "region").select("location", "hour_utc"))
+            temp_rows.select("location", "hour_utc")
+            .unionByName(load_hours.join(regions, "region").select("location", "hour_utc"))
             .distinct()
             .withColumn("month", month_of("hour_utc"))
         )
-        temps = keyed_table(sp, root, temp_name, wstream.hourly_rows(t).schema)
-        loads = keyed_table(sp, root, load_name, load_rows(lo).schema)
+        temps = keyed_table(sp, root, temp_name, temp_rows.schema)
+        loads = keyed_table(sp, root, load_name, HOURLY_LOAD)
         temp_tab = temps.join(touched, ["location", "hour_utc", "month"], "left_semi")
         load_tab = loads.join(touched.select("month").distinct(), "month", "left_semi").drop("month")
         joined = combine.join_hourly(temp_tab.drop("month"), load_tab, stations)
@@ -147,11 +110,11 @@ def start_hourly_weather_load(
             F.lit(False).alias("live"),
             "month",
         )
-        upsert(live.unionByName(gone), root, COMBINED_TABLE, ["location", "hour_utc"], "month", touched=touched)
+        upsert(live.unionByName(gone), root, COMBINED_TABLE, ["location", "hour_utc"], "month", touched=touched, work=work)
         batch.unpersist()
 
     w = (
-        state.writeStream.outputMode("update")
+        changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/combined")
         .foreachBatch(sink)
     )

@@ -68,7 +68,7 @@ def start_station_hourly_temp(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert(hourly_rows(batch), root, HOURLY_TABLE, ["location", "hour_utc"], "month")
+        upsert(hourly_rows(batch), root, HOURLY_TABLE, ["location", "hour_utc"], "month", work=f"{checkpoint}/hourly-work/{batch_id}")
         batch.unpersist()
 
     w = (
@@ -112,19 +112,19 @@ def start_heatwave_flags(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        batch = batch.persist()
-        upsert(hourly_rows(batch), root, hourly_name, ["location", "hour_utc"], "month")
+        batch, work = batch.persist(), f"{checkpoint}/flags-work/{batch_id}"
+        upsert(hourly_rows(batch), root, hourly_name, ["location", "hour_utc"], "month", work=work)
         days = batch.select("location", F.col("hour_utc").cast("date").alias("day_utc")).distinct()
         hourly = keyed_table(sp, root, hourly_name, hourly_rows(batch).schema)
         touched_hours = hourly.withColumn("day_utc", F.col("hour_utc").cast("date")).join(
             days, ["location", "day_utc"], "left_semi"
         )
         new_days = daily.daily_temp(touched_hours.drop("day_utc")).withColumn("month", month_of("day_utc"))
-        upsert(new_days, root, DAILY_TABLE, ["location", "day_utc"], "month")
+        upsert(new_days, root, DAILY_TABLE, ["location", "day_utc"], "month", work=work)
         locs = days.select("location").distinct()
         series = keyed_table(sp, root, DAILY_TABLE, new_days.schema).join(locs, "location", "left_semi").drop("month")
         flags = heatwaves.flag_heatwaves(series, threshold, min_days).withColumn("month", month_of("day_utc"))
-        upsert(flags, root, FLAG_TABLE, ["location", "day_utc"], "month")
+        upsert(flags, root, FLAG_TABLE, ["location", "day_utc"], "month", work=work)
         batch.unpersist()
 
     w = (
