@@ -6,6 +6,7 @@ and a column whose name an operator uses itself.
 
 from __future__ import annotations
 
+import importlib
 import math
 import os
 import random
@@ -79,6 +80,28 @@ def test_near_copies(docs, texts, blocks):
     assert all(r["kept"] == (r["doc_id"] in (None, r["component_id"])) for r in got)
 
 
+def test_near_copies_of_texts_that_share_a_passage(spark, monkeypatch):
+    """Texts chained into one group by a common passage are confirmed in blocks of bounded size."""
+    passage = prose(500, 30)
+    rows = [(k, f"{passage} {prose(1000 + k, 30)}") for k in range(300)]
+    rows += [(300 + k, f"{rows[k][1]} end") for k in range(0, 300, 10)]
+    confirm = importlib.import_module("thermoload.llm.near_copies")._confirm
+
+    def bounded(size, percent):
+        run = confirm(size, percent)
+
+        def checked(block):
+            if block.num_rows > 80:
+                raise ValueError(f"{block.num_rows} texts in one block")
+            return run(block)
+
+        return checked
+
+    monkeypatch.setattr("thermoload.llm.near_copies._confirm", bounded)
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=2000, anchors=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k % 300 for k, _ in rows}
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(40)] + [(50, 60), (70, 60), (60, 50), (80, 80), (None, 3)]
     got = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()

@@ -9,9 +9,12 @@
    wanted similarity of 0.75 shares no band with a chance of 0.0002.
 3. Within a candidate group, signatures pick the pairs worth checking and the
    full shingle sets confirm them. A task holds a bounded number of shingles:
-   larger groups are dealt over several blocks that share a few anchors, and
-   whatever is still apart from the main component of its group is then
-   compared with every block. Each block returns a spanning forest, not pairs.
+   larger groups are dealt over several blocks that share a few anchors. What
+   is then still apart from the main component of its group is compared with
+   the whole group if it is little, and otherwise with the documents that it
+   shares a band with, so that documents chained together by chance cost
+   little. Both are dealt over pairs of bounded parts. Each block returns a
+   spanning forest, not pairs.
 4. Connected components of the confirmed links are the result.
 """
 
@@ -126,6 +129,44 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _main_part(members: DataFrame, cell: list[str]) -> DataFrame:
+    """For each cell its largest part, ``main``, and the weight ``inside`` and ``outside`` of it."""
+    largest = F.struct("count", "part")
+    return (
+        members.groupBy(*cell, "part")
+        .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+        .groupBy(*cell)
+        .agg(
+            F.max_by("part", largest).alias("main"),
+            F.max_by("weight", largest).alias("inside"),
+            (F.sum("weight") - F.max_by("weight", largest)).alias("outside"),
+        )
+    )
+
+
+def _paired(cells: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal the documents of each cell over blocks in which all links between its components can be found.
+
+    ``cells`` has (component, band, id, weight, part). The documents outside
+    a cell's largest part, and those in it, are cut into pieces of half a
+    block; each piece from outside meets every other piece in one block.
+    """
+    cell = ["component", "band"]
+    outer, inner = (F.ceil(2 * F.col(side) / block_shingles).cast("int") for side in ("outside", "inside"))
+    main = _main_part(cells, cell).where("outside > 0")
+    main = main.select(*cell, "main", outer.alias("outer"), inner.alias("inner"))
+    asked, place = F.col("part") != F.col("main"), F.xxhash64(F.lit(2), "id")
+    piece = F.when(asked, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner")).cast("int")
+    others = F.sequence(F.lit(0), F.when(asked, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    return (
+        cells.join(main, cell)
+        .select(*cell, "id", "part", asked.alias("asked"), piece.alias("piece"), F.explode(others).alias("other"))
+        .where("piece != other")
+        .withColumn("block", F.array("band", F.least("piece", "other"), F.greatest("piece", "other")))
+        .select("component", "block", "id", "part", "asked")
+    )
+
+
 def near_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -168,6 +209,7 @@ def near_copies(
         weighed.join(blocks, "component").select(
             "component",
             "id",
+            "weight",
             "blocks",
             F.pmod(place, "blocks").cast("int").alias("block"),
             (F.pmod(F.xxhash64(F.lit(1), "id"), "members") < anchors).alias("anchor"),
@@ -194,16 +236,30 @@ def near_copies(
     linked = components(links, "a", "b")
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        parted = large.join(linked.withColumnsRenamed({"node": "id", "component": "part"}), "id", "left").withColumn(
-            "part", F.coalesce("part", "id")
-        )
-        main = (
-            parted.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", "count").alias("main"))
+        parted = stored(
+            large.join(linked.withColumnsRenamed({"node": "id", "component": "part"}), "id", "left").select(
+                "component", "id", "weight", F.coalesce("part", "id").alias("part")
+            )
         )
-        apart = F.col("part") != F.col("main")
-        second = parted.join(main, "component").select(
-            "component", "id", F.explode(F.when(apart, every).otherwise(F.array("block"))).alias("block"), "part", apart.alias("asked")
+        parted = parted.join(_main_part(parted, ["component"]), "component")
+        little = F.col("outside") <= block_shingles / 2
+        whole = parted.where(little).select("component", F.lit(0).cast("long").alias("band"), "id", "weight", "part")
+        banded = parted.where(~little).join(in_band, "id").select("component", "band", "id", "weight", "part")
+        # Copies share many bands: of bands with the same documents, one is enough.
+        once = (
+            banded.groupBy("component", "band")
+            .agg(
+                F.min("part").alias("a"),
+                F.max("part").alias("b"),
+                F.count("*").alias("n"),
+                F.bit_xor(F.xxhash64("id")).alias("ids"),
+            )
+            .where("a < b")
+            .groupBy("component", "a", "b", "n", "ids")
+            .agg(F.min("band").alias("band"))
+            .select("component", "band")
         )
+        second = _paired(whole.unionByName(banded.join(once, ["component", "band"])), block_shingles)
         linked = components(links.unionByName(confirmed(second)), "a", "b")
 
     named = classes.select(*digest, F.col("id").alias("least")).join(
