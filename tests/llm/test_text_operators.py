@@ -144,6 +144,24 @@ def test_cut_repeats(spark):
     assert (got[3]["text"], got[4]["text"], got[5]["text"], got[2]["component_id"]) == ("", None, "", "x")
 
 
+def test_cut_repeats_without_sentences(spark):
+    """A repeated passage of 50 words needs no punctuation, nor blanks in scripts that have none."""
+    spoken, r = prose(600, 70), random.Random(3)
+    han = [chr(r.randrange(0x4E00, 0x9000)) for _ in range(200)]
+    written = "".join(han[:70])
+    rows = [(1, f"{prose(601, 40)} {spoken} {prose(602, 40)}"), (2, f"{prose(603, 33)} {spoken.upper()}\n{prose(604, 9)}")]
+    rows += [(3, "".join(han[70:100]) + written), (4, written + "".join(han[100:130])), (5, prose(605, 90))]
+    for k in range(50):
+        passage = prose(700 + k, 50)
+        rows += [(10 + 2 * k, f"{prose(800 + k, k)} {passage}"), (11 + 2 * k, f"{passage} {prose(900 + k, 30)}")]
+    got = {r["doc_id"]: r["text"] for r in cut_repeats(spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS)).collect()}
+    was = dict(rows)
+    assert all(got[k] == was[k] for k in (1, 3, 5, *range(10, 110, 2)))
+    assert got[2].startswith(prose(603, 33)) and got[2].endswith(prose(604, 9))
+    assert len(got[2].split()) <= 33 + 9 + 48 and len(got[4]) <= 30 + 48
+    assert all(len(got[k].split()) <= 30 + 24 for k in range(11, 110, 2))
+
+
 def test_byte_pairs_equal_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, coder = Tokenizer.from_file(path), bpe.vocabulary(path)

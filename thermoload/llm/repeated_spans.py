@@ -2,8 +2,14 @@
 
 Every run of several consecutive sentences is hashed. A hash that occurs again
 marks its later places, in the order of document id and position, and the
-sentences under any such run are cut. Runs slide by one sentence, so a
-repeated passage is covered whole wherever it begins and ends.
+sentences under any such run are cut. Runs slide by one sentence, so repeated
+sentences are covered whole wherever their passage begins and ends.
+
+Passages in long sentences, or without any punctuation, are found by stretches
+of ``STRETCH`` words. Their starts are chosen by content: the smallest hash of
+every ``CHOICE`` neighbouring stretches counts. So any two copies of a passage
+of ``STRETCH + CHOICE - 1`` words have a stretch in common, and no more than
+``CHOICE - 1`` words at either end of it stay uncut.
 """
 
 from __future__ import annotations
@@ -18,12 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.llm.shared import slices
+from thermoload.llm.words import mixed
 
 _END = re.compile(r"[.!?][\"')\]]*\s+|\n\s*")
 _CLAUSE = re.compile(r"[,;:]\s+")
 #: Sentences longer than this are cut at their clauses too.
 LONG_SENTENCE = 120
 _STEP = 0x9E3779B97F4A7C15
+STRETCH, CHOICE = 26, 25
+_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(0x10000))], np.uint32)
+_BLANK = np.array([chr(k).isspace() for k in range(0x10000)])
+#: Scripts written without blanks between words; each of their characters counts as a word.
+_UNSPACED = np.zeros(0x10000, bool)
+for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3001, 0xA4CF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F)):
+    _UNSPACED[_first : _last + 1] = True
 
 
 def sentences(text: str) -> list[int]:
@@ -39,13 +53,13 @@ def sentences(text: str) -> list[int]:
     return [*cuts, len(text)]
 
 
-def runs(text: str, span: int, least_words: int) -> list[tuple[int, int, int]]:
+def runs(text: str, cuts: list[int], span: int, least_words: int) -> list[tuple[int, int, int]]:
     """(hash, first sentence, end) of the shortest run from each sentence on that is long enough.
 
-    A run has at least ``span`` sentences and ``least_words`` words. Case and
-    the kind of white space make no difference.
+    ``cuts`` are the text's ``sentences``. A run has at least ``span`` of them
+    and ``least_words`` words. Case and the kind of white space make no
+    difference.
     """
-    cuts = sentences(text)
     parts = [text[a:b].lower().split() for a, b in zip(cuts, cuts[1:])]
     hashes = [xxhash.xxh3_64_intdigest(" ".join(words)) for words in parts]
     words = np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
@@ -61,26 +75,71 @@ def runs(text: str, span: int, least_words: int) -> list[tuple[int, int, int]]:
     return found
 
 
+def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``width`` neighbouring values."""
+    held = 1
+    while held < width:
+        step = min(held, width - held)
+        values = choose(values[:-step], values[step:])
+        held += step
+    return values
+
+
+def stretches(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, index of the text, first character, end) of the chosen stretches of all texts."""
+    starts = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)))
+    chars = np.frombuffer("".join(f"{t}\n" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    low = np.minimum(chars, 0xFFFF)
+    blank, alone = _BLANK[low], _UNSPACED[low] | (chars >= 0x20000)
+    border = blank | alone
+    begins = np.flatnonzero(~blank & (alone | np.concatenate(([True], border[:-1]))))
+    none = np.zeros(0, np.int64)
+    if len(begins) < STRETCH:
+        return none, none, none, none
+    follows = np.concatenate((border[1:], [True]))
+    ends = np.flatnonzero(~blank & (alone | follows)) + 1
+    letters = np.where(chars < 0x10000, _LOWER[low], chars).astype(np.uint64)
+    place = np.arange(len(chars)) - np.repeat(np.concatenate(([0], begins)), np.diff(np.concatenate(([0], begins, [len(chars)]))))
+    letters = np.where(blank, np.uint64(0), mixed((letters << np.uint64(32)) + place.astype(np.uint64) + np.uint64(1)))
+    words = mixed(np.add.reduceat(letters, begins))
+    count = len(words) - STRETCH + 1
+    value = np.zeros(count, np.uint64)
+    for k in range(STRETCH):
+        value = value * np.uint64(_STEP) + words[k : k + count]
+    value = mixed(value)
+    text = np.searchsorted(starts, begins, side="right") - 1
+    whole = text[:count] == text[STRETCH - 1 :]
+    # Padding lets the stretches at both ends be chosen as well.
+    rank = np.pad(np.where(whole, value, np.uint64(2**64 - 1)), CHOICE - 1, constant_values=np.uint64(2**64 - 1))
+    chosen = np.flatnonzero(whole & (_sliding(np.maximum, _sliding(np.minimum, rank, CHOICE), CHOICE) == value))
+    own = text[chosen]
+    return value[chosen].view(np.int64), own, begins[chosen] - starts[own], ends[chosen + STRETCH - 1] - starts[own]
+
+
 def repeated_spans(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 3, least_words: int = 12
 ) -> DataFrame:
-    """Rows (``id``, ``spans``): the repeated sentences of each document that has some.
+    """Rows (``id``, ``spans``): the repeated passages of each document that has some.
 
-    ``spans`` lists [first sentence, end) for every run that another document
-    with a smaller id, or an earlier place of the same one, has too. Null and
+    ``spans`` lists [first character, end) for every run or stretch that another
+    document with a smaller id, or an earlier place of the same one, has too. Null and
     empty texts and rows without an id have none; rows that share an id count
     as one document.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids, found = batch.column("id").to_pylist(), [[], [], [], []]
-            for number, text in zip(ids, batch.column("text").to_pylist()):
-                for row in runs(text, span, least_words):
-                    for column, value in zip(found, (row[0], number, row[1], row[2])):
-                        column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], ["run", "id", "first", "end"])
+            ids, texts = batch.column("id").to_numpy(), batch.column("text").to_pylist()
+            found = []
+            for k, text in enumerate(texts):
+                cuts = sentences(text)
+                found.extend((run, k, cuts[first], cuts[end]) for run, first, end in runs(text, cuts, span, least_words))
+            sentence_runs = np.array(found, np.int64).reshape(-1, 4).T
+            run, text, first, end = (np.concatenate(both) for both in zip(sentence_runs, stretches(texts)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(run), pa.array(ids[text]), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
+                ["run", "id", "first", "end"],
+            )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     placed = rows.dropna().mapInArrow(hashed, "run long, id long, first int, end int")
@@ -109,11 +168,11 @@ def cut_repeats(
         for text, own in zip(texts, spans):
             text, own = text.as_py(), own.as_py()
             if text and own:
-                cuts = sentences(text)
-                gone = np.zeros(len(cuts), bool)
-                for s in own:
-                    gone[s["first"] : s["end"]] = True
-                text = "".join(text[a:b] for a, b, g in zip(cuts, cuts[1:], gone) if not g)
+                left, at = [], 0
+                for first, end in sorted((s["first"], s["end"]) for s in own):
+                    left.append(text[at:first])
+                    at = max(at, end)
+                text = "".join([*left, text[at:]])
             kept.append(text)
         return pa.array(kept, pa.string())
 
