@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from thermoload.llm import bpe, hidden_markov, importance, language
+from thermoload.llm import bpe, hidden_markov, importance, language, queries
 from thermoload.llm.benchmark_matches import benchmark_matches, least_distance
 from thermoload.llm.components import components
 from thermoload.llm.near_copies import near_copies
@@ -162,6 +162,15 @@ def test_cut_repeats_without_sentences(spark):
     assert all(len(got[k].split()) <= 30 + 24 for k in range(11, 110, 2))
 
 
+def test_documents_without_repeats_are_returned_too(spark, scratch):
+    rows = [(1, prose(610, 80)), (2, prose(610, 80)), (3, prose(611, 80)), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/repeats/documents.parquet")
+    got = {r["doc_id"]: r for r in queries.documents_without_repeats(spark, f"{scratch}/repeats").collect()}
+    assert {k: r["text"] for k, r in got.items()} == dict(rows) | {2: ""}
+    assert {k: bool(r["spans"]) for k, r in got.items()} == {1: False, 2: True, 3: False, 4: False}
+    assert got[1]["spans"] == []
+
+
 def test_byte_pairs_equal_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, coder = Tokenizer.from_file(path), bpe.vocabulary(path)

@@ -17,7 +17,7 @@ from thermoload.llm import bpe, hidden_markov, importance, language
 from thermoload.llm.benchmark_matches import benchmark_matches
 from thermoload.llm.embedding_copies import near_vectors
 from thermoload.llm.near_copies import near_copies
-from thermoload.llm.repeated_spans import cut_repeats, repeated_spans
+from thermoload.llm.repeated_spans import cut_repeats
 from thermoload.llm.token_counts import count_tokens
 from thermoload.sources.tables import checkpoint_root, raw_table
 
@@ -37,10 +37,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with repeated passages, the sentences cut from them, and what is left of their text."""
-    docs = raw_table(spark, data_dir, "documents")
-    spans = repeated_spans(docs).withColumnRenamed("id", "doc_id")
-    return spans.join(cut_repeats(docs).select("doc_id", "text"), "doc_id")
+    """Every document, the repeated passages cut from it, if any, and what is left of its text."""
+    docs = raw_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cut_repeats(docs, spans_col="spans").select("doc_id", "spans", "text")
 
 
 def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

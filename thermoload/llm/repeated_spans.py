@@ -153,13 +153,20 @@ def repeated_spans(
 
 
 def cut_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 3, least_words: int = 12
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    span: int = 3,
+    least_words: int = 12,
+    spans_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text_col`` everywhere but in their first place.
 
     All rows and columns stay, whatever their names; a text that repeats as a
     whole becomes empty, and a text without repeats is returned as it was.
-    Null texts stay null. See ``repeated_spans`` for what counts.
+    Null texts stay null. ``spans_col`` names a column to add with the spans
+    that were cut, empty where there are none. See ``repeated_spans`` for what
+    counts.
     """
 
     @F.arrow_udf("string")
@@ -180,6 +187,7 @@ def cut_repeats(
     whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
     joined = whole.join(spans, "id", "left")
     text = F.col("row").getField(text_col).cast("string")
+    added = [] if spans_col is None else [F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias(spans_col)]
     return joined.withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(without(text, F.col("spans")))).select(
-        *[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns]
+        *[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns], *added
     )
