@@ -27,8 +27,14 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: no text, no letters, or no language with a third of the evidence."""
-    found = language.language_of(language.train(docs), F.col("text"))
+    """Drop documents in which no language is recognised: no text, no letters, or no language with a third of the evidence.
+
+    Where no document has a language label to learn from, those with letters stay.
+    """
+    network = language.train(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of(network, F.col("text"))
     judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
     return judged.where("found.lang_pred != 'und' AND found.score >= 0.34").select("doc.*")
 

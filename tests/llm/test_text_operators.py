@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from thermoload.llm import bpe, hidden_markov, importance, language, queries
 from thermoload.llm.benchmark_matches import benchmark_matches, least_distance
 from thermoload.llm.components import components
@@ -250,6 +251,12 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(table, None).collect()} == {"und"}
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "Ein Satz", None), (2, "東京", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_resampling_prefers_the_target(spark):
     good, bad = [prose(k, 80) for k in range(200)], [prose(k, 80).replace("a", "zq") for k in range(200)]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(good + bad)] + [(None, None, "x"), (500, "", "x")], DOCS)
