@@ -15,6 +15,7 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_CASED_VALUES = _BYTE_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z as a-z
 _STEP = np.uint64(0xD1342543DE82EF95)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -49,8 +50,8 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word."""
+def word_hashes(texts: pa.Array, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word. ``cased`` tells A-Z from a-z."""
     data, at = column_bytes(texts)
     blank = _BLANK[data]
     border = np.zeros(len(data) + 1, bool)
@@ -60,7 +61,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(~blank & (padded[2:] | border[1:])) + 1
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
+    np.cumsum((_CASED_VALUES if cased else _BYTE_VALUES)[data] * powers[:-1], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, at)
 
 
