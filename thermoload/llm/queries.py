@@ -17,6 +17,7 @@ from thermoload.llm import bpe, hidden_markov, importance, language
 from thermoload.llm.benchmark_matches import benchmark_matches
 from thermoload.llm.embedding_copies import near_vectors
 from thermoload.llm.near_copies import near_copies
+from thermoload.llm.nearest_vectors import nearest
 from thermoload.llm.repeated_spans import cut_repeats
 from thermoload.llm.token_counts import count_tokens
 from thermoload.sources.tables import checkpoint_root, raw_table
@@ -71,6 +72,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors(raw_table(spark, data_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, among all others."""
+    vectors = raw_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of the token ids of every document, and of the text they decode to."""
     path = tokenizer_file("byte_bpe_50k.json")
