@@ -31,6 +31,13 @@ def test_lines_of_archive_files(spark):
     same_rows(got.select("path", "STATION", "REM", "TMP", "DEW").collect(), want)
 
 
+def test_a_long_quoted_field(spark):
+    remark = 'a, ""b"" ' * 12_000
+    files = [("2023/1.csv", None, f'"REM","TMP"\n"{remark}","+0250,1"\n')]
+    got = archive.lines_of_files(spark.createDataFrame(files, "path string, byte_size long, body string")).select("REM", "TMP").collect()
+    same_rows(got, [(remark.replace('""', '"'), "+0250,1")])
+
+
 RECORD = "parent string, subba string, period string, value_mwh double"
 
 

@@ -118,6 +118,22 @@ def test_changepoint_on_cell_edges(spark):
         assert got[loc]["sse"] == pytest.approx(sse, rel=1e-6, abs=1e-6), loc
 
 
+@pytest.mark.parametrize("lowest", [0.0, -0.3])
+def test_every_breakpoint_has_the_least_squares_fit(spark, lowest):
+    """Also where one side holds nothing but rows at the breakpoint itself."""
+    pts = [(lowest, 100.0), (lowest, 190.0), (0.5, 40.0), (1.1, 70.0), (1.5, 20.0), (2.0, 90.0), (2.0, 60.0)]
+    x, y = np.array(pts).T
+    got = regression.changepoint_candidates(combined_rows(spark, [("K", *p) for p in pts])).collect()
+    assert [r["b"] for r in sorted(got)] == [k / 2 for k in range(math.ceil(2 * lowest), 5)]
+    for r in got:
+        cols = [np.ones_like(x), np.maximum(0, r["b"] - x), np.maximum(0, x - r["b"])]
+        a_mat = np.column_stack([c for c in cols if c.any()])
+        coef, *_ = np.linalg.lstsq(a_mat, y, rcond=None)
+        assert r["sse"] == pytest.approx(((y - a_mat @ coef) ** 2).sum(), rel=1e-9, abs=1e-9), r["b"]
+        mine = r["a"] + r["h"] * cols[1] + r["c"] * cols[2]
+        assert ((y - mine) ** 2).sum() == pytest.approx(r["sse"], rel=1e-9, abs=1e-9), r["b"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_changepoint_matches_brute_force_on_tables(spark, folder):
     combined = jobs._combined(spark, data_dir(folder))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import tempfile
 from datetime import datetime
 
 from tests.conftest import same_rows
 from thermoload.streaming import load as lstream
+from thermoload.streaming.page_hours import HOURLY_LOAD, apply_pages
 from thermoload.streaming.sink import keyed_table, upsert
 
 PAGE = "page_id long, parent string, subba string, offset_rows long, requested_at timestamp, status int, body string"
@@ -37,6 +39,15 @@ def test_the_latest_copy_of_a_page_counts(spark, scratch):
     assert seen == [[10.0], [11.0, 20.0], [11.0, 20.0]]
 
 
+def test_an_empty_page_replaces_older_copies_in_any_order(spark, scratch):
+    copies = [_page(1, 2, "10", "20"), _page(2, 3), _page(3, 1, "7")]
+    for order in itertools.permutations(copies):
+        root = tempfile.mkdtemp(prefix="run-empty-", dir=scratch)
+        for number, page in enumerate(order):
+            apply_pages(spark.createDataFrame([page], PAGE), root, "t", f"{root}/work/{number}")
+        assert keyed_table(spark, root, "t", HOURLY_LOAD).count() == 0
+
+
 def test_either_side_of_the_combined_stream_can_come_first(spark, scratch):
     stations = spark.createDataFrame([("1", "AAA", "R")], "station string, label string, region string")
     lines, pages = [("1", "2023-07-01T00:10:00", "+0250,1")], [_page(1, 2, "10")]

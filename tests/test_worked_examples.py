@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.conftest import same_rows
-from thermoload.operators import analysis, heatwaves, regression
+from thermoload.operators import analysis, daily, heatwaves, regression
 
 
 def test_heatwave_days(spark):
@@ -48,3 +48,18 @@ def test_quadratic_fits(spark):
     assert got["exact"] == pytest.approx((1000, -20, 2), rel=1e-9)
     assert got["noisy"] == pytest.approx((8 / 7, 1, 10 / 7), rel=1e-9)
     assert got["single"] == (None, None, None)
+
+
+def test_daily_join_under_the_two_region_rule(spark):
+    """Location AAA takes region RA's load and all others that of RB; only AAA and BBB are given a region."""
+    first, second = date(2024, 7, 1), date(2024, 7, 2)
+    flags = [(location, day, 33.0, 25.0, 1, 0) for location in ("AAA", "BBB", "CCC") for day in (first, second)]
+    flags = spark.createDataFrame(flags, "location string, day_utc date, daily_max_temp_c double, avg_temp_c double, is_hot_day int, is_heatwave_day int")
+    load = [("RA", first, 100.0, 10.0), ("RB", first, 200.0, 20.0), ("PJM", second, 1.0, 1.0), ("ISNE", second, 1.0, 1.0)]
+    load = spark.createDataFrame(load, "region string, day_utc date, daily_total_mwh double, daily_peak_mwh double")
+    got = daily.join_daily_legacy(flags, load, label_a="AAA", region_a="RA", label_b="BBB", region_b="RB")
+    assert got.columns == daily.DAILY_COLUMNS
+    want = [("AAA", "RA", 100.0, 10.0), ("BBB", "RB", 200.0, 20.0), ("CCC", None, 200.0, 20.0)]
+    rows = [(name, region, first, 33.0, 25.0, 1, 0, total, peak) for name, region, total, peak in want]
+    rows += [(name, region, second, 33.0, 25.0, 1, 0, None, None) for name, region, _, _ in want]
+    same_rows(got.collect(), rows)

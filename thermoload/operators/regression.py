@@ -212,8 +212,9 @@ def changepoint_candidates(
 
     where ``f`` is a side's line evaluated at ``b`` and ``w = n*v/(v + m^2)``
     with ``v`` the side's variance of x and ``m`` its mean distance to ``b``.
-    A side with a single temperature has ``w = 0``, so its fit does not depend
-    on ``b`` (those candidates tie exactly and the lowest wins).
+    A side with a single temperature away from ``b`` has ``w = 0``, so its fit
+    does not depend on ``b`` (those candidates tie exactly and the lowest wins).
+    One whose rows all lie at ``b`` has no slope to give way: ``w = n``.
 
     Each row goes to the grid cell ``ceil(x/step)``; one aggregation, the only
     pass over the rows, gives each cell's count, means and within-cell
@@ -367,8 +368,11 @@ def changepoint_candidates(
         slope = F.when(vt > 0, cty / vt).otherwise(zero)
         return [
             F.when(cnt > 0, cnt * F.greatest(zero, F.col(f"{p}vy") - slope * cty)).otherwise(zero).alias(f"{p}sse"),
-            (F.col(f"{p}ybar") - slope * m).alias(f"{p}f"),
-            F.when((cnt > 0) & (vt > 0), cnt * vt / (vt + m * m)).otherwise(zero).alias(f"{p}w"),
+            F.when(cnt > 0, F.col(f"{p}ybar") - slope * m).otherwise(zero).alias(f"{p}f"),
+            F.when((cnt > 0) & (vt > 0), cnt * vt / (vt + m * m))
+            .when((cnt > 0) & (F.abs(m) < F.lit(1e-9 * step)), cnt)
+            .otherwise(zero)
+            .alias(f"{p}w"),
         ]
 
     staged = grid.select(*by, "j", "_b0", *moments("L"), *moments("R"))

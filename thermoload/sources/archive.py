@@ -201,7 +201,7 @@ OBSERVATION_COLUMNS = (
 
 def _fields(line: F.Column) -> F.Column:
     """The fields of a comma-separated line, without their quotes; an empty field is empty text."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*+)'), F.lit(1))
     return F.transform(
         raw, lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
     )

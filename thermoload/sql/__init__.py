@@ -25,7 +25,6 @@ JOB_SQL = {
     "build_daily_load": "daily_load",
     "join_daily_heat_load": "daily_heat_load",
     "daily_heat_load_run": "daily_heat_load",
-    "join_daily_heat_load_legacy": "daily_heat_load_legacy",
     "parse_load_records": "raw_load",
     "band_mean_load_entry": "band_mean_load",
 }
