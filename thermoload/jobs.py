@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermoload import config
 from thermoload.functions import load_value
-from thermoload.operators import analysis, combine, daily, heatwaves, load, quality, regression, weather
+from thermoload.operators import analysis, combine, daily, heatwaves, load, moments, quality, regression, weather
 from thermoload.sources import archive, load_service
 from thermoload.sources.tables import raw_table, tables_root, write_table
 
@@ -291,6 +291,14 @@ def heatwave_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatwaves.heatwave_events(_flags(spark, data_dir))
 
 
+def heatwave_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heatwave that entered or left the published list as files landed; stores the current list."""
+    from thermoload.plans.heatwave_log import heatwave_log
+
+    root = _incremental_root(spark, data_dir)
+    return heatwave_log(lines(spark, data_dir), weather_files(spark, data_dir), stations(spark, data_dir), root)
+
+
 def hot_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of consecutive hot days."""
     return heatwaves.hot_runs(_flags(spark, data_dir)).select(
@@ -446,6 +454,32 @@ def fit_by_location_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.quadratic_fit(combined, ["location", "year"])
 
 
+def _monthly_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments of temperature and load by location and month, stored as ``monthly_moments``."""
+    monthly = _combined(spark, data_dir).withColumn("month", F.trunc(F.col("hour_utc").cast("date"), "month"))
+    return _store(spark, moments.moments(monthly, ["location", "month"]), "monthly_moments")
+
+
+def sensitivity_trend(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """The quadratic fit over the twelve months up to each month, from stored monthly moments."""
+    return moments.trailing_fits(_monthly_moments(spark, data_dir), months)
+
+
+def load_curve_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a location's curve predicts months that it was not fitted on."""
+    return moments.held_out_skill(_monthly_moments(spark, data_dir))
+
+
+def load_change_drivers(spark: SparkSession, data_dir: str, lag: int = 1) -> DataFrame:
+    """Each month's change in load, split into what temperature explains and the rest."""
+    return regression.change_drivers(predict_load_from_fit(spark, data_dir), lag)
+
+
+def heatwave_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load on the first, second and each later day of heatwaves, against the day before them."""
+    return heatwaves.load_buildup(heatwave_events(spark, data_dir), daily_mean_load(spark, data_dir))
+
+
 def load_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """200-point fitted load curve per location over its temperature range."""
     combined = _combined(spark, data_dir)

@@ -86,6 +86,28 @@ def heatwave_events(flags: DataFrame, min_days: int = config.HEATWAVE_MIN_DAYS)
     )
 
 
+def load_buildup(events: DataFrame, daily_load: DataFrame) -> DataFrame:
+    """Mean load of each day of heatwaves, from the first day on, and its mean ratio to the day before they began.
+
+    ``daily_load`` has a ``mean_load_mwh`` for each ``location`` and
+    ``day_utc``. Heatwaves without a load on the day before are left out, and
+    so are their days without one.
+    """
+    load = daily_load.select("location", "day_utc", "mean_load_mwh").where(F.col("mean_load_mwh").isNotNull())
+    base = load.select("location", F.date_add("day_utc", 1).alias("start_day"), F.col("mean_load_mwh").alias("_base"))
+    days = (
+        events.join(base, ["location", "start_day"])
+        .withColumn("day_utc", F.explode(F.sequence("start_day", "end_day")))
+        .join(load, ["location", "day_utc"])
+    )
+    number = (F.datediff("day_utc", "start_day") + 1).alias("day_number")
+    return days.groupBy("location", number).agg(
+        F.count("*").alias("heatwaves"),
+        F.avg("mean_load_mwh").alias("mean_load_mwh"),
+        F.avg(F.try_divide("mean_load_mwh", "_base")).alias("mean_ratio"),
+    )
+
+
 def flag_counts(flags: DataFrame) -> DataFrame:
     """Days per location and (is_hot_day, is_heatwave_day) pair."""
     return flags.groupBy("location", "is_hot_day", "is_heatwave_day").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermoload import config
 from thermoload.functions import is_finite, nan_to_null, season_of
+from thermoload.operators.moments import moments, solved
 
 COEFS = ["const", "temp", "temp2"]
 
@@ -24,57 +25,14 @@ def finite_rows(df: DataFrame, x: str = "temp", y: str = "load_mwh") -> DataFram
 def quadratic_fit(
     df: DataFrame, by: list[str] | None = None, x: str = "temp", y: str = "load_mwh"
 ) -> DataFrame:
-    """Least-squares ``y = const + temp*x + temp2*x^2`` per group.
-
-    Two aggregate passes keep it numerically sound: the first takes group
-    means (and the range of x), the second the centred moments
-    ``m2, m3, m4 = avg(u^k)``, ``c1 = avg(u*v)``, ``c2 = avg(u^2*v)`` with
-    ``u = x - mean(x)``, ``v = y - mean(y)``. Then, with
-    ``D = m2*(m4 - m2^2) - m3^2``::
-
-        a1 = (c1*(m4 - m2^2) - c2*m3) / D        a2 = (c2*m2 - c1*m3) / D
-        temp2 = a2   temp = a1 - 2*a2*mx   const = my - a2*m2 - a1*mx + a2*mx^2
-
-    A group with fewer than three distinct x values has no unique fit and gets
-    NULL coefficients; that is detected exactly (some x strictly between the
-    group's minimum and maximum). ``n`` counts the rows used. The join back of
-    the per-group means is left to adaptive execution, which broadcasts it
-    when its runtime size is small.
+    """Least-squares ``y = const + temp*x + temp2*x^2`` per group (default: location).
+
+    Columns: the group's, ``n`` (rows used), ``const``, ``temp`` and ``temp2``.
+    A group with fewer than three different x has NULL coefficients. See
+    ``operators.moments``.
     """
     by = by or ["location"]
-    rows = finite_rows(df, x, y).select(*by, F.col(x).alias("_x"), F.col(y).alias("_y"))
-    first = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("_x").alias("_mx"),
-        F.avg("_y").alias("_my"),
-        F.min("_x").alias("_lo"),
-        F.max("_x").alias("_hi"),
-    )
-    u = F.col("_x") - F.col("_mx")
-    v = F.col("_y") - F.col("_my")
-    keys = [*by, "n", "_mx", "_my", "_lo", "_hi"]
-    mom = rows.join(first, by).groupBy(*keys).agg(
-        F.avg(u * u).alias("_m2"),
-        F.avg(u * u * u).alias("_m3"),
-        F.avg(u * u * u * u).alias("_m4"),
-        F.avg(u * v).alias("_c1"),
-        F.avg(u * u * v).alias("_c2"),
-        F.count_if((F.col("_x") > F.col("_lo")) & (F.col("_x") < F.col("_hi"))).alias("_mid"),
-    )
-    m2, m3, m4, c1, c2 = (F.col(c) for c in ["_m2", "_m3", "_m4", "_c1", "_c2"])
-    mx, my = F.col("_mx"), F.col("_my")
-    s4 = m4 - m2 * m2
-    d = m2 * s4 - m3 * m3
-    ok = (F.col("_mid") > 0) & (d > 0)
-    a1 = F.when(ok, (c1 * s4 - c2 * m3) / d)
-    a2 = F.when(ok, (c2 * m2 - c1 * m3) / d)
-    return mom.select(
-        *by,
-        "n",
-        (my - a2 * m2 - a1 * mx + a2 * mx * mx).alias("const"),
-        (a1 - F.lit(2.0) * a2 * mx).alias("temp"),
-        a2.alias("temp2"),
-    )
+    return solved(moments(df, by, x, y), by)
 
 
 def polynomial(t: Column, b0: Column, b1: Column, b2: Column) -> Column:
@@ -175,6 +133,26 @@ def anomalies(predicted: DataFrame, k: float = 3.0) -> DataFrame:
     )
 
 
+def change_drivers(predicted: DataFrame, lag: int = 1) -> DataFrame:
+    """Each month's change in mean load since ``lag`` months before, split into what temperature explains and the rest.
+
+    ``predicted`` is the result of ``predict``. Hours without a finite load
+    and prediction count for neither month.
+    """
+    rows = finite_rows(predicted, "load_mwh", "predicted_mwh")
+    monthly = rows.groupBy("location", F.trunc(F.col("hour_utc").cast("date"), "month").alias("month")).agg(
+        F.count("*").alias("hours"), F.avg("load_mwh").alias("mean_load_mwh"), F.avg("predicted_mwh").alias("_weather")
+    )
+    earlier = monthly.select(
+        "location", F.add_months("month", lag).alias("month"), F.col("mean_load_mwh").alias("_load"), F.col("_weather").alias("_before")
+    )
+    change, weather = F.col("mean_load_mwh") - F.col("_load"), F.col("_weather") - F.col("_before")
+    return monthly.join(earlier, ["location", "month"]).select(
+        "location", "month", "hours", "mean_load_mwh",
+        change.alias("change_mwh"), weather.alias("weather_mwh"), (change - weather).alias("other_mwh"),
+    )
+
+
 def correlation(combined: DataFrame, x: str = "temp", y: str = "load_mwh") -> DataFrame:
     """Pearson correlation per location over finite rows (NULL without variance)."""
     rows = finite_rows(combined, x, y)
