@@ -19,6 +19,7 @@ from thermoload.operators import load, quality
 from thermoload.plans.hourly import hourly_run
 from thermoload.plans.refresh import full_refresh
 from thermoload.sources import archive, load_service
+from thermoload.sources.tables import read_table
 
 # Made-up load records per (parent, subba) listing, ascending by period.
 RECORDS = {
@@ -175,39 +176,48 @@ def _empty_inventory(spark):
     )
 
 
-def test_land_and_read_back(spark, stations, archive_dir):
-    landing = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+def test_land_and_read_back(spark, stations, archive_dir, scratch):
+    root = tempfile.mkdtemp(prefix="run-landing-", dir=scratch)
     plan = archive.plan_downloads(stations, _empty_inventory(spark), [2023, 2024])
-    status = archive.land_files(plan, landing, "file://" + archive_dir + "/{year}/{station}.csv").cache()
-    by_status = {r["file_name"]: r["status"] for r in status.collect()}
-    assert by_status == {"ONE_2023.csv": "landed", "TWO_2023.csv": "landed",
-                         "ONE_2024.csv": "failed", "TWO_2024.csv": "failed"}
-    inv = archive.landed_inventory(status)
-    lines = archive.read_landed_lines(spark, landing, inv)
+    landed = archive.land_files(archive.fetched_files(plan, "file://" + archive_dir + "/{year}/{station}.csv"), root)
+    by_status = {r["file_name"]: r["status"] for r in landed.collect()}
+    assert by_status == {"ONE_2023.csv": "landed", "TWO_2023.csv": "landed", "ONE_2024.csv": "failed", "TWO_2024.csv": "failed"}
+    lines = archive.landed_lines(landed)
     for (station, _), (header, rows) in FILES.items():
-        label = "ONE" if station.endswith("1") else "TWO"
-        got = lines.where(F.col("file_name") == f"{label}_2023.csv").select(*header).collect()
-        same_rows(got, [tuple(r) for r in rows])
-    # A second landing run finds the files present and skips them. The first
-    # result is uncached first, as its plan is the same and would be reused.
-    status.unpersist()
-    again = archive.land_files(plan, landing, "file://" + archive_dir + "/{year}/{station}.csv")
-    assert sorted(r["status"] for r in again.collect()) == ["failed", "failed", "skipped", "skipped"]
+        label, known = "ONE" if station.endswith("1") else "TWO", [c for c in header if c in lines.columns]
+        got = lines.where(F.col("file_name") == f"{label}_2023.csv").select(*known).collect()
+        same_rows(got, [tuple(v for c, v in zip(header, r) if c in known) for r in rows])
+    # Nothing is planned again for the files that landed.
+    left = archive.plan_downloads(stations, archive.landed_inventory(landed), [2023, 2024]).collect()
+    assert sorted(r["file_name"] for r in left) == ["ONE_2024.csv", "TWO_2024.csv"]
+
+
+def test_a_failed_fetch_lands_nothing(spark, scratch):
+    root = tempfile.mkdtemp(prefix="run-landing-", dir=scratch)
+    plan = spark.createDataFrame([("1", 2023, "ONE_2023.csv"), ("2", 2023, "TWO_2023.csv"), ("3", 2023, "SIX_2023.csv")], "station string, year int, file_name string")
+    served = spark.createDataFrame([("2023/1.csv", None, "TMP\n1\n"), ("2023/2.csv", 99, "TMP\n1\n")], "path string, byte_size long, body string")
+    files = archive.files_of_table(plan, served)
+    with pytest.raises(Exception, match="made up"):
+        archive.land_files(files.withColumn("body", F.when(F.col("station") == "2", F.raise_error(F.lit("made up"))).otherwise(F.col("body"))), root)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, root, "landed_files")
+    landed = archive.land_files(files, root)
+    same_rows(landed.select("file_name", "status", "body").collect(), [("ONE_2023.csv", "landed", "TMP\n1\n"), ("TWO_2023.csv", "cut off", None), ("SIX_2023.csv", "failed", None)])
 
 
 def test_full_refresh_equals_direct_build(spark, stations, subareas, archive_dir, scratch):
-    landing = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="run-tables-", dir=scratch)
     empty_lines = spark.createDataFrame([], "STATION string, DATE string, TMP string, file_name string")
     empty_pages = spark.createDataFrame(
         [], "page_id long, parent string, subba string, start_period string, end_period string, offset_rows long, "
         "page_length long, requested_at timestamp, status int, body string"
     )
+    fetch = fake_service(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     result = full_refresh(
-        spark, stations, _empty_inventory(spark), empty_lines, subareas, empty_pages, landing, root, "made-up-key",
-        years=[2023], url_template="file://" + archive_dir + "/{year}/{station}.csv",
-        service_url="https://service.invalid/data", start="2023-07-01T00", end="2023-07-01T23", page_size=PAGE,
-        fetch=fake_service(tempfile.mkdtemp(prefix="run-", dir="/tmp")),
+        stations, root, inventory=_empty_inventory(spark), lines=empty_lines, subareas=subareas, stored_pages=empty_pages,
+        files_of=lambda plan: archive.fetched_files(plan, "file://" + archive_dir + "/{year}/{station}.csv"),
+        pages_of=lambda todo: load_service.fetch_pages(todo, "made-up-key", "https://service.invalid", PAGE, throttle_pause=0.0, fetch=fetch),
+        years=[2023], start="2023-07-01T00", end="2023-07-01T23",
     )
     combined = result.tables["hourly_weather_load"]
     # The same tables built directly from the refreshed raw tables.

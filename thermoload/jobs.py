@@ -101,6 +101,12 @@ def plan_weather_downloads(spark: SparkSession, data_dir: str, years: Sequence[i
     return archive.plan_downloads(stations(spark, data_dir), weather_files(spark, data_dir), years)
 
 
+def land_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every planned file whole from the table of what the archive serves; one status row per file."""
+    plan, served = plan_weather_downloads(spark, data_dir), raw_table(spark, data_dir, "archive_files")
+    return archive.land_files(archive.files_of_table(plan, served), tables_root(spark)).drop("body")
+
+
 def ingest_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings (location, ts_utc, temp_c) of every line with a readable DATE.
 
@@ -585,6 +591,25 @@ def read_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- flows
 
 
+def _new_inputs(spark: SparkSession, data_dir: str) -> dict:
+    """What a refresh starts from, with the tables ``archive_files`` and ``load_service`` in place of the services."""
+    return {
+        "inventory": weather_files(spark, data_dir),
+        "lines": lines(spark, data_dir),
+        "subareas": subareas(spark, data_dir),
+        "stored_pages": load_pages(spark, data_dir),
+        "files_of": lambda plan: archive.files_of_table(plan, raw_table(spark, data_dir, "archive_files")),
+        "pages_of": lambda listings: load_service.pages_of_table(listings, raw_table(spark, data_dir, "load_service")),
+    }
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land files, fetch load and rebuild every table; returns the tables that it stored with their row counts."""
+    from thermoload.plans.refresh import full_refresh
+
+    return full_refresh(stations(spark, data_dir), root=tables_root(spark), **_new_inputs(spark, data_dir)).counts_frame(spark)
+
+
 def hourly_weather_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly flow over listed files: stores every hourly table and returns the combined one."""
     from thermoload.plans.hourly import hourly_run

@@ -79,6 +79,28 @@ def hot_runs(flags: DataFrame, min_days: int = config.HEATWAVE_MIN_DAYS) -> Data
     )
 
 
+def _with_neighbours(runs: DataFrame, reach: int) -> DataFrame:
+    """One row per day of each run, and of the ``reach`` days before and after it."""
+    days = F.sequence(F.date_sub("start_day", reach), F.date_add("end_day", reach))
+    return runs.select("location", "start_day", "end_day", F.explode(days).alias("day_utc"))
+
+
+def revised_runs(runs: DataFrame, turned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that days which became or ceased to be hot touch: as they were, and as they are now.
+
+    ``runs`` are the runs so far (``location, start_day, end_day``) and
+    ``turned`` the days in question with their new ``is_hot_day``. A day
+    touches the runs that hold it or end right beside it, so it can lengthen,
+    join, split or end them; no other run is looked at.
+    """
+    key = ["location", "day_utc"]
+    touched = _with_neighbours(runs, 1).join(turned.select(*key), key, "left_semi").select("location", "start_day", "end_day").distinct()
+    hot = turned.where("is_hot_day = 1").select(*key)
+    days = _with_neighbours(touched, 0).select(*key).join(turned.select(*key), key, "left_anti").unionByName(hot)
+    now = days.withColumn("_run", _run_id(["location"])).groupBy("location", "_run")
+    return touched, now.agg(F.min("day_utc").alias("start_day"), F.max("day_utc").alias("end_day")).drop("_run")
+
+
 def heatwave_events(flags: DataFrame, min_days: int = config.HEATWAVE_MIN_DAYS) -> DataFrame:
     """Runs of at least ``min_days`` hot days, one row per heatwave."""
     return hot_runs(flags, min_days).where(F.col("is_heatwave") == 1).select(

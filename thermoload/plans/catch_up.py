@@ -30,6 +30,14 @@ def resume_points(pages: DataFrame) -> DataFrame:
     return reached.groupBy("parent", "subba").agg(F.coalesce(first_gap, F.max("end")).cast("long").alias("next_offset"))
 
 
+def new_listings(pages: DataFrame, subareas: DataFrame) -> DataFrame:
+    """Resume points, all 0, for sub-areas of which no page is stored, neither their own nor of their whole region."""
+    known = pages.select(F.col("parent").alias("_parent"), F.col("subba").alias("_subba")).distinct()
+    same = (F.col("parent") == F.col("_parent")) & (F.col("_subba").isNull() | (F.col("subba") == F.col("_subba")))
+    asked = subareas.select("parent", "subba").distinct().join(known, same, "left_anti")
+    return asked.withColumn("next_offset", F.lit(0).cast("long"))
+
+
 def records_before(pages: DataFrame, points: DataFrame) -> DataFrame:
     """Stored records before each listing's resume point; a position stored twice counts as last requested."""
     places = full_pages(pages).select("parent", "subba", "offset_rows", "requested_at", "page_id", F.posexplode("records").alias("i", "rec"))
@@ -49,6 +57,7 @@ def catch_up_load(
     root: str,
     start: str | None = None,
     end: str | None = None,
+    subareas: DataFrame | None = None,
 ) -> RunResult:
     """Fetch what the stored pages lack and rebuild ``region_hourly_load``.
 
@@ -59,9 +68,13 @@ def catch_up_load(
     ``fetched_pages`` (this run's), ``load_pages`` (old and new pages, the
     input of the next run) and ``region_hourly_load``. An answer other than
     served or throttled fails the run before the last three are replaced.
+    With ``subareas``, those that no stored listing covers are fetched too.
     """
     out = RunResult()
-    points = out.add("load_resume_points", write_table(resume_points(stored_pages), root, "load_resume_points"))
+    points = resume_points(stored_pages)
+    if subareas is not None:
+        points = points.unionByName(new_listings(stored_pages, subareas))
+    points = out.add("load_resume_points", write_table(points, root, "load_resume_points"))
     listings = points.select("parent", "subba", F.lit(start).alias("start_period"), F.lit(end).alias("end_period"), "next_offset")
 
     answers, pages = Observation("load_answers"), fetch(listings)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 
 from thermoload.operators import combine, load, weather
-from thermoload.sources.tables import read_table, write_table
+from thermoload.sources.tables import write_table
 
 
 @dataclass
@@ -22,6 +22,12 @@ class RunResult:
         self.counts[name] = df.count()
         return df
 
+    def include(self, other: RunResult) -> RunResult:
+        """Take over the tables of another flow."""
+        self.tables.update(other.tables)
+        self.counts.update(other.counts)
+        return self
+
     def counts_frame(self, spark) -> DataFrame:
         return spark.createDataFrame(list(self.counts.items()), "table_name string, row_count long")
 
@@ -32,6 +38,16 @@ def listed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(names, "file_name", "left_semi")
 
 
+def weather_run(lines: DataFrame, files: DataFrame, stations: DataFrame, root: str) -> RunResult:
+    """Store ``quarantined_weather_lines``, ``decoded_readings`` and ``station_hourly_temp`` of the listed files."""
+    out = RunResult()
+    listed = listed_lines(lines, files)
+    out.add("quarantined_weather_lines", write_table(weather.unparsable_lines(listed), root, "quarantined_weather_lines"))
+    readings = out.add("decoded_readings", write_table(weather.readings(listed, stations), root, "decoded_readings"))
+    out.add("station_hourly_temp", write_table(weather.hourly_temp(readings), root, "station_hourly_temp"))
+    return out
+
+
 def hourly_run(
     lines: DataFrame,
     files: DataFrame,
@@ -47,11 +63,8 @@ def hourly_run(
     validated while ``raw_load`` is written; a failed check raises and leaves
     the stored tables as they were.
     """
-    out = RunResult()
-    listed = listed_lines(lines, files)
-    out.add("quarantined_weather_lines", write_table(weather.unparsable_lines(listed), root, "quarantined_weather_lines"))
-    readings = out.add("decoded_readings", write_table(weather.readings(listed, stations), root, "decoded_readings"))
-    hourly = out.add("station_hourly_temp", write_table(weather.hourly_temp(readings), root, "station_hourly_temp"))
+    out = weather_run(lines, files, stations, root)
+    hourly = out.tables["station_hourly_temp"]
 
     obs = Observation("load_record_fields")
     recs = load.record_maps(pages)
@@ -66,9 +79,3 @@ def hourly_run(
         write_table(combine.join_hourly(hourly, region, stations), root, "hourly_weather_load"),
     )
     return out
-
-
-def stored_hourly(spark, root: str) -> tuple[DataFrame, DataFrame]:
-    """The stored hourly temperature and regional load tables."""
-    return read_table(spark, root, "station_hourly_temp"), read_table(spark, root, "region_hourly_load")
-

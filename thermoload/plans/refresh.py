@@ -1,95 +1,61 @@
 """The scheduled end-to-end refresh.
 
-Plans and lands the missing archive files, fetches the load listings that
-have not ended, then rebuilds the hourly, daily and analysis tables from
-everything landed and fetched so far. Fetch results are stored before any
-table is built from them, so a stopped run does not fetch them again and a
-rerun continues where it stopped: landed files are skipped and listings
-resume at their next offset.
+Lands the archive files that are missing, fetches the load that the stored
+pages lack, then rebuilds the hourly, daily and analysis tables from everything
+landed and fetched so far. Where files and pages come from is the caller's
+choice: the services themselves, or tables of what they hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from thermoload import config
+from thermoload.operators import combine
 from thermoload.plans.analysis import analysis_run
+from thermoload.plans.catch_up import catch_up_load
 from thermoload.plans.daily import daily_run
-from thermoload.plans.hourly import RunResult, hourly_run
-from thermoload.sources import archive, load_service
-from thermoload.sources.load_service import Fetcher
+from thermoload.plans.hourly import RunResult, weather_run
+from thermoload.sources import archive
 from thermoload.sources.tables import write_table
 
 
-def full_refresh(
-    spark: SparkSession,
+def fetch_new(
     stations: DataFrame,
     inventory: DataFrame,
     lines: DataFrame,
     subareas: DataFrame,
     stored_pages: DataFrame,
-    landing_dir: str,
     root: str,
-    api_key: str,
+    files_of: Callable[[DataFrame], DataFrame],
+    pages_of: Callable[[DataFrame], DataFrame],
     years: Sequence[int] = config.ARCHIVE_YEARS,
-    url_template: str = config.ARCHIVE_URL_TEMPLATE,
-    service_url: str = config.LOAD_SERVICE_URL,
-    start: str = config.LOAD_START,
-    end: str = config.LOAD_END,
-    page_size: int = config.LOAD_PAGE_SIZE,
-    fetch: Fetcher | None = None,
+    start: str | None = None,
+    end: str | None = None,
 ) -> RunResult:
-    """Run every step and store every table under ``root``.
-
-    ``inventory`` and ``lines`` are the files and lines landed by earlier
-    runs, ``stored_pages`` the pages fetched by earlier runs. Stored tables,
-    besides those of the hourly, daily and analysis flows:
-    ``landing_status`` (one row per planned file), ``weather_files`` and
-    ``weather_obs`` (old and new files together), ``fetched_pages`` (this
-    run's requests) and ``load_pages`` (old and new pages together).
+    """Land missing files and fetch missing load; store both together with what earlier runs brought.
+
+    ``files_of`` takes a download plan and returns its files as
+    ``archive.fetched_files`` does; ``pages_of`` takes listings and returns
+    their pages as ``load_service.fetch_pages`` does. Stored tables:
+    ``landed_files`` (one row per planned file), ``weather_files`` and
+    ``weather_obs`` (old and new files together) and those of
+    ``catch_up_load``.
     """
     out = RunResult()
-
-    plan = archive.plan_downloads(stations, inventory, years)
-    status = out.add(
-        "landing_status", write_table(archive.land_files(plan, landing_dir, url_template), root, "landing_status")
-    )
-    new_files = archive.landed_inventory(status)
-    files = out.add("weather_files", write_table(archive.merge_inventory(inventory, new_files), root, "weather_files"))
-    if new_files.isEmpty():
-        all_lines = lines
-    else:
-        old_lines = lines.join(new_files.select("file_name"), "file_name", "left_anti")
-        new_lines = archive.read_landed_lines(spark, landing_dir, new_files)
-        all_lines = old_lines.unionByName(new_lines, allowMissingColumns=True)
-    obs = out.add("weather_obs", write_table(all_lines, root, "weather_obs"))
-
-    listings = load_service.resumed_listings(load_service.listing_requests(subareas, start, end), stored_pages)
-    fetched = out.add(
-        "fetched_pages",
-        write_table(
-            load_service.fetch_pages(listings, api_key, service_url, page_size, fetch=fetch), root, "fetched_pages"
-        ),
-    )
-    pages = out.add(
-        "load_pages", write_table(stored_pages.unionByName(_like(fetched, stored_pages)), root, "load_pages")
-    )
-
-    hourly = hourly_run(obs, files, stations, pages, root)
-    out.tables.update(hourly.tables)
-    out.counts.update(hourly.counts)
-    daily = daily_run(hourly.tables["station_hourly_temp"], hourly.tables["region_hourly_load"], stations, root)
-    out.tables.update(daily.tables)
-    out.counts.update(daily.counts)
-    figures = analysis_run(hourly.tables["hourly_weather_load"], root)
-    out.tables.update(figures.tables)
-    out.counts.update(figures.counts)
-    return out
-
-
-def _like(df: DataFrame, template: DataFrame) -> DataFrame:
-    """``df`` with the columns and column types of ``template``."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in template.schema.fields])
+    landed = out.add("landed_files", archive.land_files(files_of(archive.plan_downloads(stations, inventory, years)), root))
+    files = archive.merge_inventory(inventory, archive.landed_inventory(landed))
+    out.add("weather_files", write_table(files, root, "weather_files"))
+    out.add("weather_obs", write_table(archive.merge_lines(lines, landed), root, "weather_obs"))
+    return out.include(catch_up_load(stored_pages, pages_of, root, start, end, subareas))
+
+
+def full_refresh(stations: DataFrame, root: str, **inputs) -> RunResult:
+    """``fetch_new`` with the given inputs, and then every table that follows from it, rebuilt."""
+    out = fetch_new(stations, root=root, **inputs)
+    out.include(weather_run(out.tables["weather_obs"], out.tables["weather_files"], stations, root))
+    temps, load = out.tables["station_hourly_temp"], out.tables["region_hourly_load"]
+    combined = out.add("hourly_weather_load", write_table(combine.join_hourly(temps, load, stations), root, "hourly_weather_load"))
+    return out.include(daily_run(temps, load, stations, root)).include(analysis_run(combined, root))

@@ -1,31 +1,22 @@
 """Planning and landing of yearly station observation files.
 
 The archive serves one CSV file per station and year. Planning compares the
-wanted files with the inventory of landed files; landing fetches the planned
-files on executors, each task writing its files whole under a temporary name
-and renaming them into place, so a cut-off download never looks landed.
+wanted files with the inventory of landed files. Planned files are fetched on
+executors, or taken from a table of what the archive serves, and land together
+as one stored table of whole texts, from which their lines are read.
 """
 
 from __future__ import annotations
 
-import os
 import urllib.request
-import uuid
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from thermoload import config
-
-LANDING_SCHEMA = (
-    "station string, year int, file_name string, url string, status string, bytes long, header string, "
-    "landed_at timestamp_ntz, error string"
-)
-
+from thermoload.sources.tables import write_table
 
 def wanted_files(stations: DataFrame, years: Sequence[int] = config.ARCHIVE_YEARS) -> DataFrame:
     """One wanted file ``LABEL_YEAR.csv`` per station and year (LABEL falls back to the id).
@@ -61,93 +52,64 @@ def plan_downloads(
     )
 
 
-def _fetch_to(url: str, target: str, timeout: float) -> int:
-    """Download ``url`` to ``target`` through a temporary sibling; returns the byte count."""
-    tmp = f"{target}.part-{uuid.uuid4().hex}"
-    size = 0
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as r, open(tmp, "wb") as out:
-            while True:
-                chunk = r.read(1 << 20)
-                if not chunk:
-                    break
-                out.write(chunk)
-                size += len(chunk)
-            announced = r.headers.get("Content-Length")
-        if announced is not None and size != int(announced):
-            raise OSError(f"the download ended after {size} of {announced} bytes")
-        os.replace(tmp, target)
-    finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-    return size
-
-
-def _header_line(path: str) -> str:
-    with open(path, encoding="utf-8", errors="replace") as f:
-        return f.readline().rstrip("\r\n")
-
-
-def _mtime(path: str) -> datetime:
-    return datetime.fromtimestamp(os.path.getmtime(path), timezone.utc).replace(tzinfo=None)
-
-
-def land_files(
-    plan: DataFrame,
-    landing_dir: str,
-    url_template: str = config.ARCHIVE_URL_TEMPLATE,
-    timeout: float = 60.0,
-    max_tasks: int = 8,
+#: A planned file and the text that was received for it: none when it could not be had, with the reason in ``error``.
+FETCHED = "station string, year int, file_name string, byte_size long, body string, error string"
+
+
+def fetched_files(
+    plan: DataFrame, url_template: str = config.ARCHIVE_URL_TEMPLATE, timeout: float = 60.0, max_tasks: int = 8
 ) -> DataFrame:
-    """Fetch each planned file into ``landing_dir``; one status row per file.
+    """Request each planned file from its URL; one row per file with its text or the error.
 
-    Status is 'landed', 'skipped' (already present, e.g. from a retried task,
-    unless the plan calls the present file incomplete)
-    or 'failed' with the error text; one failure does not stop the others.
-    A landed or skipped file also reports its header line and landing time.
     The plan is spread over at most ``max_tasks`` tasks, which bounds the
-    number of concurrent requests to the archive. ``landing_dir`` must be a
-    folder every executor can write (a shared mount).
+    number of requests at a time. A task has no side effects, so one that is
+    lost with its executor is simply run again.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(landing_dir, exist_ok=True)
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                url = url_template.format(year=row.year, station=row.station)
-                target = os.path.join(landing_dir, row.file_name)
-                if row.reason != "incomplete" and os.path.exists(target):
-                    out.append((row.station, row.year, row.file_name, url, "skipped", os.path.getsize(target),
-                                _header_line(target), _mtime(target), None))
-                    continue
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                size = body = error = None
                 try:
-                    size = _fetch_to(url, target, timeout)
-                    out.append((row.station, row.year, row.file_name, url, "landed", size, _header_line(target),
-                                _mtime(target), None))
+                    with urllib.request.urlopen(url_template.format(year=row.year, station=row.station), timeout=timeout) as answer:
+                        announced, data = answer.headers.get("Content-Length"), answer.read()
+                    size, body = None if announced is None else int(announced), data.decode("utf-8", "replace")
                 except Exception as e:
-                    out.append((row.station, row.year, row.file_name, url, "failed", None, None, None,
-                                f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in LANDING_SCHEMA.split(", ")])
+                    error = f"{type(e).__name__}: {e}"
+                yield pd.DataFrame([(row.station, row.year, row.file_name, size, body, error)], columns=[c.split()[0] for c in FETCHED.split(", ")])
 
-    return (
-        plan.select("station", "year", "file_name", "reason")
-        .repartition(max_tasks, "file_name")
-        .mapInPandas(fetch, LANDING_SCHEMA)
-    )
+    return plan.select("station", "year", "file_name").repartition(max_tasks, "file_name").mapInPandas(fetch, FETCHED)
 
 
-def landed_inventory(status: DataFrame) -> DataFrame:
-    """Inventory rows (the columns of ``weather_files``) for the files a landing run holds."""
-    ok = status.where(F.col("status").isin("landed", "skipped"))
-    return ok.select(
-        "file_name",
-        "station",
-        "year",
-        "landed_at",
-        F.regexp_replace("header", '"', "").alias("header"),
-        F.col("bytes").alias("byte_size"),
-        F.lit(True).alias("complete"),
+def files_of_table(plan: DataFrame, archive: DataFrame) -> DataFrame:
+    """The planned files from a table (``path``, ``byte_size``, ``body``) of what the archive serves, as ``fetched_files`` returns them."""
+    path = F.concat(F.col("year").cast("string"), F.lit("/"), F.col("station"), F.lit(".csv"))
+    found = plan.select("station", "year", "file_name", path.alias("path")).join(archive, "path", "left")
+    error = F.when(F.col("body").isNull(), F.lit("the archive has no such file"))
+    return found.select("station", "year", "file_name", "byte_size", "body", error.alias("error"))
+
+
+def land_files(files: DataFrame, root: str) -> DataFrame:
+    """Land fetched files whole, as one stored table; returns a scan of it.
+
+    The table ``landed_files`` under ``root`` has a row for each planned file:
+    ``status`` is 'landed', 'cut off' (shorter than announced) or 'failed',
+    and only landed files keep their text in ``body``. Spark publishes the
+    table when all tasks are done, on any file system that it can write, so
+    neither a failed task nor a stopped run leaves part of a file behind.
+    """
+    size = F.octet_length("body").cast("long")
+    status = F.when(F.col("body").isNull(), "failed").when(size < F.col("byte_size"), "cut off").otherwise("landed")
+    now = F.to_timestamp_ntz(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"))
+    header = F.replace(F.regexp_substr("body", F.lit(r"^[^\r\n]*+")), F.lit('"'), F.lit(""))
+    landed = files.select("station", "year", "file_name", status.alias("status"), size.alias("bytes"), "error", header.alias("header"), now.alias("landed_at"), "body")
+    return write_table(landed.withColumn("body", F.when(F.col("status") == "landed", F.col("body"))), root, "landed_files")
+
+
+def landed_inventory(landed: DataFrame) -> DataFrame:
+    """Inventory rows (the columns of ``weather_files``) for the files that landed."""
+    return landed.where("status = 'landed'").select(
+        "file_name", "station", "year", "landed_at", "header", F.col("bytes").alias("byte_size"), F.lit(True).alias("complete")
     )
 
 
@@ -159,37 +121,16 @@ def merge_inventory(old: DataFrame, new: DataFrame) -> DataFrame:
     return kept.unionByName(typed)
 
 
-def read_landed_lines(spark: SparkSession, landing_dir: str, inventory: DataFrame) -> DataFrame:
-    """The lines of the inventory's files in ``landing_dir``, as ``weather_obs`` rows.
+def landed_lines(landed: DataFrame) -> DataFrame:
+    """The lines of landed files as ``weather_obs`` rows, each under the columns that its file's own header names."""
+    bodies = landed.where("status = 'landed'").select(F.col("file_name").alias("path"), F.lit(None).cast("long").alias("byte_size"), "body")
+    return lines_of_files(bodies).withColumnRenamed("path", "file_name")
 
-    Every column is read as text, exactly as written. Files differ in column
-    order and set, so the files are read once per distinct header, each
-    group with a schema made from its own header, and the groups are unioned
-    by column name (absent columns are NULL). ``file_name`` is the landed
-    file each line came from. Only the header texts and file names come to
-    the driver, as Spark's own file listing does; the lines never do.
-    """
-    groups = inventory.groupBy("header").agg(F.collect_set("file_name").alias("files")).collect()
-    frames = []
-    for g in groups:
-        names = [c.strip().strip('"') for c in g["header"].split(",")]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        paths = [os.path.join(landing_dir, f) for f in sorted(g["files"])]
-        df = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .schema(schema)
-            .csv(paths)
-            .withColumn("file_name", F.col("_metadata.file_name"))
-        )
-        frames.append(df)
-    if not frames:
-        raise ValueError("the inventory names no landed files")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+
+def merge_lines(old: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored observation lines, with those of landed files in place of the lines that the files had before."""
+    names = landed.where("status = 'landed'").select("file_name")
+    return old.join(names, "file_name", "left_anti").unionByName(landed_lines(landed), allowMissingColumns=True)
 
 
 #: Text columns of an observation line, in the order of the raw table.

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermoload import config
 from thermoload.functions import floor_hour
-from thermoload.operators import daily, heatwaves, weather
+from thermoload.operators import daily, weather
+from thermoload.streaming.hot_days import apply_days
 from thermoload.streaming.sink import keyed_table, month_of, upsert
 
 HOURLY_TABLE = "stream_station_hourly_temp"
@@ -84,7 +85,6 @@ def start_station_hourly_temp(
 
 
 FLAG_TABLE = "stream_heatwave_flags"
-DAILY_TABLE = "stream_daily_temp"
 
 
 def start_heatwave_flags(
@@ -102,10 +102,9 @@ def start_heatwave_flags(
     """Keep hourly, daily and heatwave-flag tables up to date from line files.
 
     Each micro-batch upserts the changed location-hours, recomputes the days
-    they fall in from the stored hourly table, and re-flags the locations
-    whose days changed over their whole daily series, since a new hot day can
-    join two runs or lengthen one into a heatwave. A location's daily series
-    is bounded by its calendar span, so re-flagging it stays small.
+    they fall in from the stored hourly table, and re-flags those days and the
+    runs of hot days beside them, which a new hot day can join or lengthen
+    into a heatwave.
     """
     lines = line_stream(spark, lines_dir, schema, max_files_per_trigger)
     hourly_name = f"{FLAG_TABLE}_hourly"
@@ -119,12 +118,7 @@ def start_heatwave_flags(
         touched_hours = hourly.withColumn("day_utc", F.col("hour_utc").cast("date")).join(
             days, ["location", "day_utc"], "left_semi"
         )
-        new_days = daily.daily_temp(touched_hours.drop("day_utc")).withColumn("month", month_of("day_utc"))
-        upsert(new_days, root, DAILY_TABLE, ["location", "day_utc"], "month", work=work)
-        locs = days.select("location").distinct()
-        series = keyed_table(sp, root, DAILY_TABLE, new_days.schema).join(locs, "location", "left_semi").drop("month")
-        flags = heatwaves.flag_heatwaves(series, threshold, min_days).withColumn("month", month_of("day_utc"))
-        upsert(flags, root, FLAG_TABLE, ["location", "day_utc"], "month", work=work)
+        apply_days(daily.daily_temp(touched_hours.drop("day_utc")), days, root, FLAG_TABLE, work, threshold, min_days)
         batch.unpersist()
 
     w = (
