@@ -14,6 +14,7 @@ pushes filters down to the Parquet scans.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -610,6 +611,18 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(stations(spark, data_dir), root=tables_root(spark), **_new_inputs(spark, data_dir)).counts_frame(spark)
 
 
+def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily tables from the stored files and pages, then refresh them by change; returns the days that changed."""
+    from thermoload.plans.changed_days import refresh_days
+
+    root, inputs, places = f"{tables_root(spark)}/refreshed/{uuid.uuid4().hex}", _new_inputs(spark, data_dir), stations(spark, data_dir)
+    refresh_days(inputs["lines"], inputs["inventory"], places, _region_load(spark, data_dir), root)
+    landed = archive.land_files(inputs["files_of"](plan_weather_downloads(spark, data_dir)), root)
+    files = archive.merge_inventory(inputs["inventory"], archive.landed_inventory(landed))
+    load_now = catch_up_load_fetch(spark, data_dir)
+    return refresh_days(archive.landed_lines(landed), files, places, load_now, root)
+
+
 def hourly_weather_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly flow over listed files: stores every hourly table and returns the combined one."""
     from thermoload.plans.hourly import hourly_run
