@@ -13,6 +13,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -257,6 +259,57 @@ def test_documents_without_language_labels_stay(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    """Of every distinct text exactly one copy stays, whatever ids the rows have."""
+    a, b, c = prose(701, 80), prose(702, 80), prose(703, 80)
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (None, b), (None, prose(704, 80)), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert Counter(r["text"] for r in kept) == Counter([a, b, c, prose(704, 80), None, ""])
+    assert all(r["row"] == "x" for r in kept)
+    cut = cut_repeats(docs).collect()
+    assert Counter(r["text"] for r in cut if r["text"]) == Counter([a, b, c, prose(704, 80)])
+    assert len(cut) == len(rows) and Counter(r["doc_id"] for r in cut) == Counter(i for i, _ in rows)
+
+
+def test_pipeline_stages_on_odd_rows(spark, scratch):
+    item, passage = prose(710, 30), " ".join(f"{prose(k, 9).capitalize()}." for k in range(711, 719))
+    rows = [(1, f"{prose(720, 40)} {item}"), (2, f"{prose(721, 40)}. {passage}"), (3, f"{prose(722, 40)}. {passage}"), (1, prose(723, 50)), (4, None), (5, " "), (None, passage)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/stages/benchmark.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    got = Counter((r["doc_id"], r["text"]) for r in cut.collect())
+    assert got == Counter([rows[0], (2, f"{prose(721, 40)}. "), (3, f"{prose(722, 40)}. "), rows[3], rows[6]])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, f"{scratch}/stages").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in clean) == Counter(rows[1:])
+    ids = corpus_pipeline.encode_documents(spark, docs, "").collect()
+    assert sorted(len(r["ids"]) > 0 for r in ids) == [False] + [True] * 6
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), f"{scratch}/stages").count() == 0, name
+
+
+def test_weights_of_a_corpus_by_hand(spark):
+    """Weights from counts and chances worked out in plain loops."""
+    texts = [prose(k, 10 + 13 * (k % 5)) for k in range(40)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = importance.feature_counts(table)
+    assert counts.sum() == sum(2 * len(t.split()) - 1 for t in texts)
+    ratios = importance.log_ratios(importance.feature_counts(table.limit(10)), counts)
+    every = []
+    for text in texts:
+        words, pairs, _ = importance._features(pa.array([text]))
+        each = [ratios[w] + ratios[p + importance.COUNTERS] for w, p in zip(words, pairs)]
+        every.append([sum(each[k : k + importance.STRETCH]) for k in range(0, len(each), importance.STRETCH)])
+    values, share = importance.stretch_shares(table, ratios)
+    stretches = [x for own in every for x in own]
+    assert share == pytest.approx([sum(x <= v for x in stretches) / (len(stretches) + 1) for v in values])
+    for own in every:
+        reached = next(s for v, s in zip(values, share) if v >= min(own))
+        got = importance.log_weights(np.array([min(own)]), np.array([len(own)]), values, share)[0]
+        assert got == pytest.approx(math.log(1 - (1 - reached) ** len(own)))
+
+
 def test_resampling_prefers_the_target(spark):
     good, bad = [prose(k, 80) for k in range(200)], [prose(k, 80).replace("a", "zq") for k in range(200)]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(good + bad)] + [(None, None, "x"), (500, "", "x")], DOCS)

@@ -64,3 +64,10 @@ def test_reply_threads(spark):
         ("f", 0, "f", None, ""),
         ("g", 0, "g", None, ""),
     ]
+
+
+def test_lines_of_many_marks(spark):
+    rows = [("a", 1, "First."), ("b", 2, ">" * 100_000 + " First.\nSecond."), ("c", 3, "> " * 50_000)]
+    got = link_replies(spark.createDataFrame(rows, "message_id string, sent int, text string")).collect()
+    assert [(r["message_id"], r["parent_id"], r["text"]) for r in got] == [("a", None, "First."), ("b", "a", "Second."), ("c", None, "")]
+    assert link_replies(spark.createDataFrame([], "message_id string, sent int, text string")).count() == 0

@@ -190,7 +190,8 @@ def decode_ids(tokens: DataFrame, vocabulary_path: str, ids_col: str = "ids") ->
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         coder = vocabulary(vocabulary_path)
-        return pa.array([None if row is None else coder.decode(row.tolist()) for row in _rows(ids)], pa.string())
+        parts = [[None if row is None else coder.decode(row.tolist()) for row in _rows(ids.slice(k, 256))] for k in range(0, len(ids), 256)]
+        return pa.concat_arrays([pa.array(part, pa.string()) for part in [*parts, []]])
 
     return tokens.withColumn("decoded", decoded(ids_col))
 

@@ -155,14 +155,15 @@ def _classes(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: DataFrame, words: Words, passes: int = 2, sample: int = 2000) -> Model:
-    """Train on column ``text``: first on a sample of ``sample`` stretches, then ``passes`` times on all texts.
+    """Train on column ``text``: first on a sample of about ``sample`` stretches, then ``passes`` times on all texts.
 
     The sample only finds a starting point, which a model without one would
     need many passes for. Without texts all states are alike.
     """
     place = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - 2000, F.lit(1))).cast("int") + 1
-    some = texts.select(F.xxhash64("text").alias("at"), F.substring("text", place, F.lit(2000)).alias("text")).orderBy("at")
-    some = [row["text"].encode() for row in some.limit(sample).collect() if row["text"]]
+    chance = min(1.0, sample / max(words.texts, 1))
+    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance * (1 << 30)).select(F.substring("text", place, F.lit(2000)).alias("text"))
+    some = sorted({row["text"].encode() for row in some.distinct().collect() if row["text"]})
     frequent = words.classes()
     codes = [_classes(c, frequent) for c in _sequences([_split(text) for text in some], Lookup(words.code))]
     model = Model.of(np.random.default_rng(5).random((CLASSES + STATES + 1, STATES)))
@@ -184,6 +185,17 @@ def fit(texts: DataFrame, words: Words, passes: int = 2, sample: int = 2000) ->
     return model
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The smallest count that at most ``FREQUENT`` words reach. Equal counts are summed up first, so few rows reach the driver."""
+    least, held = 1 << 62, 0
+    for n, words in sorted(map(tuple, counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True):
+        held += words
+        if held > FREQUENT:
+            break
+        least = n
+    return least
+
+
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each whole text of ``docs`` by a model of the texts of ``training``.
 
@@ -201,8 +213,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = stored(word_counts(corpus))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = corpus.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {bytes(row["word"]): row["n"] for row in top}
+    frequent = {bytes(row["word"]): row["n"] for row in counts.where(F.col("n") >= _least_count(counts)).collect()}
+    frequent = dict(sorted(frequent.items(), key=lambda entry: (-entry[1], entry[0])))
     words = Words(frequent, {word: k for k, word in enumerate(frequent)}, tokens + texts, distinct + bool(texts), texts)
     model = fit(corpus, words)
 

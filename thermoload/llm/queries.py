@@ -43,12 +43,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_repeats(docs, spans_col="spans").select("doc_id", "spans", "text")
 
 
-def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents drawn by likeness to those labelled good and not toxic, in the labels' share of such documents."""
+def sampled_documents(spark: SparkSession, data_dir: str, examples: int = 20_000) -> DataFrame:
+    """Documents drawn by likeness to those labelled good and not toxic, in the labels' share of such documents.
+
+    The target is learned from about ``examples`` labelled documents, chosen
+    by a hash of their ids, which are few enough to broadcast.
+    """
     docs, labels = raw_table(spark, data_dir, "documents"), raw_table(spark, data_dir, "labels")
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
-    share = labels.agg(F.avg(good.cast("int"))).first()[0] or 0.0
-    return importance.resample(docs, docs.join(labels.where(good), "doc_id", "left_semi"), share)
+    share, count = labels.agg(F.avg(good.cast("int")), F.count_if(good)).first()
+    chance = min(1.0, examples / max(count, 1))
+    chosen = labels.where(good & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < chance * (1 << 30))).select("doc_id")
+    return importance.resample(docs, docs.join(F.broadcast(chosen), "doc_id", "left_semi"), share or 0.0)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from thermoload.llm.shared import stored
 
 #: The quotation marks before a line: ``>`` once for each level, with or without blanks.
-_MARKS = r"^[ \t]*(?:>[ \t]?)+"
+_MARKS = r"^[ \t]*+(?:>[ \t]?)++"
 #: A line that only announces a quotation.
 ANNOUNCES = r"(?i)^\W*(on|am|le|el)\b.{0,200}(wrote|schrieb|écrit|escribió)\s*:\s*$"
 

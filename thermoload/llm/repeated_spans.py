@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.llm.shared import slices
+from thermoload.llm.shared import slices, with_row_numbers
 from thermoload.llm.words import mixed
 
 _END = re.compile(r"[.!?][\"')\]]*\s+|\n\s*")
@@ -164,30 +164,32 @@ def cut_repeats(
 
     All rows and columns stay, whatever their names; a text that repeats as a
     whole becomes empty, and a text without repeats is returned as it was.
-    Null texts stay null. ``spans_col`` names a column to add with the spans
+    Null texts stay null. Rows that share an id, or have none, are documents
+    of their own and come before all others. ``spans_col`` names a column to add with the spans
     that were cut, empty where there are none. See ``repeated_spans`` for what
     counts.
     """
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = []
-        for text, own in zip(texts, spans):
-            text, own = text.as_py(), own.as_py()
-            if text and own:
-                left, at = [], 0
-                for first, end in sorted((s["first"], s["end"]) for s in own):
-                    left.append(text[at:first])
-                    at = max(at, end)
-                text = "".join([*left, text[at:]])
-            kept.append(text)
-        return pa.array(kept, pa.string())
-
-    spans = repeated_spans(docs, id_col, text_col, span, least_words)
-    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    joined = whole.join(spans, "id", "left")
-    text = F.col("row").getField(text_col).cast("string")
+        parts = [pa.array([], pa.string())]
+        for batch in slices([pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])], "text"):
+            kept = batch.column("text").to_pylist()
+            for k, own in enumerate(batch.column("spans").to_pylist()):
+                if kept[k] and own:
+                    left, at = [], 0
+                    for first, end in sorted((s["first"], s["end"]) for s in own):
+                        left.append(kept[k][at:first])
+                        at = max(at, end)
+                    kept[k] = "".join([*left, kept[k][at:]])
+            parts.append(pa.array(kept, pa.string()))
+        return pa.concat_arrays(parts)
+
+    whole = with_row_numbers(docs, id_col)
+    text = F.col("doc").getField(text_col).cast("string")
+    spans = repeated_spans(whole.select("row", text.alias("text")), "row", "text", span, least_words).withColumnRenamed("id", "row")
+    joined = whole.join(spans, "row", "left")
     added = [] if spans_col is None else [F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias(spans_col)]
     return joined.withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(without(text, F.col("spans")))).select(
-        *[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns], *added
+        *[(F.col("text") if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns], *added
     )
