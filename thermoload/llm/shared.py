@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermoload.sources.tables import checkpoint_root
 
 #: Words in each of the two generations of a worker's lookup, and the length from which they are not kept.
-WORDS_HELD, LONG_WORD = 50_000, 64
+WORDS_HELD, LONG_WORD = 120_000, 64
 
 
 def stored(df: DataFrame) -> DataFrame:
