@@ -1,11 +1,14 @@
 """Conversations from messages that quote each other.
 
-A message's lines are parsed into passages by their depth of quotation. Quoted
-passages are hashed in a normal form and joined to the message that wrote them
-first, which gives each message its parent. Following parents, twice as far in
-every step, gives each message its thread and its depth in it. The result
-holds what each author wrote, without quotes, in reply order. Only built-in
-expressions are used.
+A message's lines are parsed into passages by their depth of quotation. The
+sentences of quoted passages are hashed in a normal form and joined to the
+message that wrote them first, so that a quotation is found although parts of
+it were cut or edited. Everything that a message quotes is also hashed as one
+and joined to the message that reads so, which tells short common answers
+apart by what they answered. Both give each message its parent. Following
+parents, twice as far in every step, gives each message its thread and its
+depth in it. The result holds what each author wrote, without quotes, in reply
+order. Only built-in expressions are used.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from thermoload.llm.shared import stored
 _MARKS = r"^[ \t]*+(?:>[ \t]?)++"
 #: A line that only announces a quotation.
 ANNOUNCES = r"(?i)^\W*(on|am|le|el)\b.{0,200}(wrote|schrieb|écrit|escribió)\s*:\s*$"
+#: The blanks between two sentences.
+_BETWEEN = r"(?<=[.!?])\s+"
 
 
 def with_passages(rows: DataFrame) -> DataFrame:
@@ -67,6 +72,27 @@ def _normal(body: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
 
 
+def _whole(passages: Column, less: int) -> Column:
+    """Hash of all passages in order, each taken as quoted ``less`` levels less."""
+    said = F.transform(passages, lambda p: F.concat((p["level"] - less).cast("string"), F.lit(" "), _normal(p["body"])))
+    return F.unhex(F.md5(F.array_join(said, "\n")))
+
+
+def _hashes() -> Column:
+    """(level, chars, hash) of each sentence in ``said``, and without ``chars`` of the whole message and the whole quotation."""
+    sentences = F.transform("said", lambda p: F.transform(F.split(p["body"], _BETWEEN), lambda s: F.struct(p["level"], _normal(s).alias("normal"))))
+    hashed = F.transform(
+        F.filter(F.flatten(sentences), lambda s: s["normal"] != ""),
+        lambda s: F.struct(s["level"].alias("level"), F.length(s["normal"]).alias("chars"), F.unhex(F.md5(s["normal"])).alias("hash")),
+    )
+    quoted, none = F.filter("said", lambda p: p["level"] > 0), F.lit(None).cast("int")
+    wholes = F.array(
+        F.struct(F.lit(0).alias("level"), none.alias("chars"), _whole(F.col("said"), 0).alias("hash")),
+        F.struct(F.lit(1).alias("level"), none.alias("chars"), F.when(F.size(quoted) > 0, _whole(quoted, 1)).alias("hash")),
+    )
+    return F.array_distinct(F.concat(hashed, F.filter(wholes, lambda w: w["hash"].isNotNull())))
+
+
 def link_replies(
     messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent", text_col: str = "text", scope_col: str | None = None
 ) -> DataFrame:
@@ -74,41 +100,49 @@ def link_replies(
 
     Returns ``thread_id`` (the message that began the thread), ``depth``
     (replies between the two), ``id_col``, ``parent_id`` (null for a first
-    message), ``sent_col``, ``n_linked`` (quoted passages whose author was
-    found) and ``text``, the author's own words without quotes and the lines
-    that announce them.
+    message), ``sent_col``, ``n_linked`` (different quoted sentences whose
+    author was found) and ``text``, the author's own words without quotes and
+    the lines that announce them.
 
-    A passage belongs to the earliest message, by ``sent_col`` and id, that
+    A sentence belongs to the earliest message, by ``sent_col`` and id, that
     wrote it as its own text; with ``scope_col``, only messages with the same
-    value there are compared. The parent is the earlier message with the most
-    quoted characters at the shallowest level. Messages without an id or a
-    time, repeated ids after the first, and null texts are left out, out and
-    kept empty, in that order. Other columns are not read.
+    value there are compared. The parent is an earlier message, chosen by what
+    only one message wrote: first one that is quoted as a whole, its own quotes
+    included, then one with such sentences. Among several, the shallowest
+    quoted counts, then the most characters of such sentences, then of all.
+    Messages without an id or a time, repeated ids after the first, and null
+    texts are left out, out and kept empty, in that order. Other columns are
+    not read.
     """
     scope = F.col(scope_col) if scope_col else F.lit(0)
     rows = messages.select(scope.alias("scope"), F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.col(text_col).cast("string").alias("text"))
-    own = F.filter("passages", lambda p: (p["level"] == 0) & ~p["body"].rlike(ANNOUNCES))
-    normal = F.transform("passages", lambda p: F.struct(p["level"].alias("level"), _normal(p["body"]).alias("normal")))
-    hashes = F.transform(
-        F.filter("normal", lambda p: p["normal"] != ""),
-        lambda p: F.struct(p["level"].alias("level"), F.length(p["normal"]).alias("chars"), F.unhex(F.sha2(p["normal"], 256)).alias("hash")),
-    )
-    parsed = with_passages(rows.dropna(subset=["id", "sent"])).withColumn("normal", normal)
-    parsed = parsed.select(
-        "id", "sent", "scope", F.array_join(F.transform(own, lambda p: p["body"]), "\n\n").alias("text"), hashes.alias("hashes")
-    )
+    said = F.filter("passages", lambda p: ~p["body"].rlike(ANNOUNCES))
+    own = F.transform(F.filter("said", lambda p: p["level"] == 0), lambda p: p["body"])
+    parsed = with_passages(rows.dropna(subset=["id", "sent"])).withColumn("said", said)
+    parsed = parsed.select("id", "sent", "scope", F.array_join(own, "\n\n").alias("text"), _hashes().alias("hashes"))
     parsed = stored(parsed.groupBy("id").agg(F.min(F.struct("sent", "scope", "text", "hashes")).alias("row")).select("id", "row.*"))
-    hashed = parsed.select("scope", "id", "sent", F.inline("hashes"))
-    authors = hashed.where("level = 0").groupBy("scope", "hash").agg(F.min(F.struct("sent", "id")).alias("author"))
+    hashed = parsed.select("scope", "id", "sent", F.inline("hashes")).withColumn("whole", F.col("chars").isNull())
+    # Stored, so that Spark can split the join at a sentence that very many messages quote.
+    authors = stored(
+        hashed.where("level = 0")
+        .groupBy("scope", "whole", "hash")
+        .agg(F.min(F.struct("sent", "id")).alias("author"), (F.count("*") == 1).alias("only"))
+    )
     linked = (
         hashed.where("level > 0")
-        .join(authors, ["scope", "hash"])
+        .join(authors, ["scope", "whole", "hash"])
         .where(F.col("author") < F.struct("sent", "id"))
-        .groupBy("id", "level", "author")
-        .agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
+        .groupBy("id", "author")
+        .agg(
+            F.bool_or(F.col("whole") & F.col("only")).alias("whole"),
+            F.min("level").alias("level"),
+            F.coalesce(F.sum(F.when(F.col("only"), F.col("chars"))), F.lit(0)).alias("only_chars"),
+            F.coalesce(F.sum("chars"), F.lit(0)).alias("chars"),
+            F.count("chars").alias("n"),
+        )
     )
-    nearest = F.max_by("author.id", F.struct(-F.col("level"), "chars", "author"))
-    parents = stored(linked.groupBy("id").agg(nearest.alias("parent"), F.sum("n").alias("n_linked")))
+    rank = F.struct("whole", F.col("only_chars") > 0, -F.col("level"), "only_chars", "chars", "author")
+    parents = stored(linked.groupBy("id").agg(F.max_by("author.id", rank).alias("parent"), F.sum("n").alias("n_linked")))
 
     # Only messages that have not reached their thread's first message take the next step.
     up = pending = parents.select("id", "parent", F.lit(1).alias("steps"))
