@@ -72,23 +72,28 @@ def _normal(body: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
 
 
-def _whole(passages: Column, less: int) -> Column:
-    """Hash of all passages in order, each taken as quoted ``less`` levels less."""
-    said = F.transform(passages, lambda p: F.concat((p["level"] - less).cast("string"), F.lit(" "), _normal(p["body"])))
-    return F.unhex(F.md5(F.array_join(said, "\n")))
+def _sentences(passages: str) -> Column:
+    """(level, normal) of each sentence of the passages in a column; those without letters and digits are left out."""
+    split = F.transform(passages, lambda p: F.transform(F.split(p["body"], _BETWEEN), lambda s: F.struct(p["level"], _normal(s).alias("normal"))))
+    return F.filter(F.flatten(split), lambda s: s["normal"] != "")
 
 
-def _hashes() -> Column:
-    """(level, chars, hash) of each sentence in ``said``, and without ``chars`` of the whole message and the whole quotation."""
-    sentences = F.transform("said", lambda p: F.transform(F.split(p["body"], _BETWEEN), lambda s: F.struct(p["level"], _normal(s).alias("normal"))))
+def _whole(sentences: Column, less: int) -> Column:
+    """Hash of all sentences in order, each taken as quoted ``less`` levels less."""
+    said = F.transform(sentences, lambda s: F.concat((s["level"] - less).cast("string"), F.lit(" "), s["normal"]))
+    return F.when(F.size(sentences) > 0, F.unhex(F.md5(F.array_join(said, "\n"))))
+
+
+def _hashes(sentences: str) -> Column:
+    """(level, chars, hash) of each sentence, and without ``chars`` of the whole message and of all that it quotes."""
     hashed = F.transform(
-        F.filter(F.flatten(sentences), lambda s: s["normal"] != ""),
+        sentences,
         lambda s: F.struct(s["level"].alias("level"), F.length(s["normal"]).alias("chars"), F.unhex(F.md5(s["normal"])).alias("hash")),
     )
-    quoted, none = F.filter("said", lambda p: p["level"] > 0), F.lit(None).cast("int")
+    quoted, none = F.filter(sentences, lambda s: s["level"] > 0), F.lit(None).cast("int")
     wholes = F.array(
-        F.struct(F.lit(0).alias("level"), none.alias("chars"), _whole(F.col("said"), 0).alias("hash")),
-        F.struct(F.lit(1).alias("level"), none.alias("chars"), F.when(F.size(quoted) > 0, _whole(quoted, 1)).alias("hash")),
+        F.struct(F.lit(0).alias("level"), none.alias("chars"), _whole(F.col(sentences), 0).alias("hash")),
+        F.struct(F.lit(1).alias("level"), none.alias("chars"), _whole(quoted, 1).alias("hash")),
     )
     return F.array_distinct(F.concat(hashed, F.filter(wholes, lambda w: w["hash"].isNotNull())))
 
@@ -118,8 +123,8 @@ def link_replies(
     rows = messages.select(scope.alias("scope"), F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.col(text_col).cast("string").alias("text"))
     said = F.filter("passages", lambda p: ~p["body"].rlike(ANNOUNCES))
     own = F.transform(F.filter("said", lambda p: p["level"] == 0), lambda p: p["body"])
-    parsed = with_passages(rows.dropna(subset=["id", "sent"])).withColumn("said", said)
-    parsed = parsed.select("id", "sent", "scope", F.array_join(own, "\n\n").alias("text"), _hashes().alias("hashes"))
+    parsed = with_passages(rows.dropna(subset=["id", "sent"])).withColumn("said", said).withColumn("sentences", _sentences("said"))
+    parsed = parsed.select("id", "sent", "scope", F.array_join(own, "\n\n").alias("text"), _hashes("sentences").alias("hashes"))
     parsed = stored(parsed.groupBy("id").agg(F.min(F.struct("sent", "scope", "text", "hashes")).alias("row")).select("id", "row.*"))
     hashed = parsed.select("scope", "id", "sent", F.inline("hashes")).withColumn("whole", F.col("chars").isNull())
     # Stored, so that Spark can split the join at a sentence that very many messages quote.
