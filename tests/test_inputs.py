@@ -63,3 +63,15 @@ def test_a_failed_write_leaves_the_table(spark, scratch):
     tables.write_table(spark.range(4), root, "t")
     assert tables.read_table(spark, root, "t").count() == 4
     assert [r[0] for r in tables.list_tables(spark, root).collect()] == ["t"]
+
+
+def test_loads_do_not_depend_on_the_order_of_adding(spark):
+    values = [0.1, 0.2, 0.3, 1e6, 0.7]
+    one = [("R", "A", "2024-01-01T00", v) for v in values]
+    frames = [spark.createDataFrame(rows, RECORD).coalesce(1) for rows in (one, one[::-1])]
+    assert quality.revised_hours(*frames).count() == 0
+    # Values beyond the decimals' range are still added, and small differences still tell.
+    large = spark.createDataFrame([("R", "A", "2024-01-01T00", 1e200), ("R", "A", "2024-01-01T01", 1e-12)], RECORD)
+    small = spark.createDataFrame([("R", "A", "2024-01-01T00", 1e200), ("R", "A", "2024-01-01T01", 2e-12)], RECORD)
+    got = [(r["hour_utc"].hour, r["stored_mwh"], r["current_mwh"]) for r in quality.revised_hours(large, small).collect()]
+    assert got == [(1, 1e-12, 2e-12)]

@@ -238,10 +238,19 @@ def unmatched_hours(hourly_temp_df: DataFrame, region_load: DataFrame, stations_
 
 
 def _subarea_hours(records: DataFrame) -> DataFrame:
-    """Load of each parent, sub-area and hour: the sum of its non-NULL values."""
+    """Load of each parent, sub-area and hour: the sum of its non-NULL values.
+
+    Values are added as decimals, so that equal records give equal loads in
+    whatever order they come. Where a value has over 9 decimal places or is
+    too large for that, the hour's values are added as doubles.
+    """
+    value = F.col("value_mwh")
+    exact = value.try_cast("decimal(28,9)")
+    exact = F.when(exact.cast("double") == value, exact)
+    total = F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double"))
     return records.groupBy(
         F.col("parent").alias("region"), "subba", parse_hour_label(F.col("period")).alias("hour_utc")
-    ).agg(F.sum("value_mwh").alias("load_mwh"))
+    ).agg(F.coalesce(total, F.sum(value)).alias("load_mwh"))
 
 
 def revised_hours(stored: DataFrame, current: DataFrame) -> DataFrame:
