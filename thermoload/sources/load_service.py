@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from thermoload import config
-from thermoload.operators.load import SERVED
+from thermoload.operators.load import SERVED, THROTTLED
 from thermoload.operators.quality import resume_plan
 
 PAGE_ROW_SCHEMA = (
@@ -107,6 +107,50 @@ def _record_count(body: str) -> int:
     return len(data) if isinstance(data, list) else 0
 
 
+def walk_listing(
+    get: Fetcher,
+    url: str,
+    api_key: str,
+    listing: tuple[str, str | None, str, str],
+    offset: int = 0,
+    page_size: int = config.LOAD_PAGE_SIZE,
+    timeout: float = 30.0,
+    retries: int = 5,
+    pause: float = 2.0,
+) -> Iterator[tuple[int, datetime, int, str]]:
+    """Every answer of one listing (parent, subba, start, end) from ``offset`` on: (offset, time, status, body)."""
+    parent, subba, start, end = listing
+    throttled = 0
+    while True:
+        params = {
+            "api_key": api_key,
+            "frequency": "hourly",
+            "data[0]": "value",
+            "start": start,
+            "end": end,
+            "sort[0][column]": "period",
+            "sort[0][direction]": "asc",
+            "offset": offset,
+            "length": page_size,
+            "facets[parent][0]": parent,
+        }
+        if subba is not None:
+            params["facets[subba][0]"] = subba
+        at = datetime.now(timezone.utc).replace(tzinfo=None)
+        status, body = get(url, params, timeout)
+        yield offset, at, status, body
+        if status == THROTTLED and throttled < retries:
+            throttled += 1
+            time.sleep(pause * throttled)
+            continue
+        if status != SERVED:
+            raise OSError(f"the load service answered {status} for {parent}/{subba} at offset {offset}")
+        if _record_count(body) < page_size:
+            return
+        offset += page_size
+        throttled = 0
+
+
 def fetch_pages(
     listings: DataFrame,
     api_key: str,
@@ -136,38 +180,15 @@ def fetch_pages(
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for lst in pdf.itertuples(index=False):
+                subba = None if pd.isna(lst.subba) else lst.subba
                 start_at = getattr(lst, "next_offset", None)
                 offset = 0 if start_at is None or pd.isna(start_at) else int(start_at)
-                throttled = 0
-                while True:
-                    params = {
-                        "api_key": api_key,
-                        "frequency": "hourly",
-                        "data[0]": "value",
-                        "start": lst.start_period,
-                        "end": lst.end_period,
-                        "sort[0][column]": "period",
-                        "sort[0][direction]": "asc",
-                        "offset": offset,
-                        "length": page_size,
-                        "facets[parent][0]": lst.parent,
-                    }
-                    if lst.subba is not None and not pd.isna(lst.subba):
-                        params["facets[subba][0]"] = lst.subba
-                    at = datetime.now(timezone.utc).replace(tzinfo=None)
-                    status, body = get(url, params, timeout)
-                    row = (lst.parent, lst.subba, lst.start_period, lst.end_period, offset, page_size, at, status, body)
+                listing = (lst.parent, subba, lst.start_period, lst.end_period)
+                answers = walk_listing(get, url, api_key, listing, offset, page_size, timeout, throttle_retries, throttle_pause)
+                for at_offset, at, status, body in answers:
+                    row = (*listing, at_offset, page_size, at, status, body)
                     yield pd.DataFrame([row], columns=[c.split()[0] for c in PAGE_ROW_SCHEMA.split(", ")])
-                    if status == 429 and throttled < throttle_retries:
-                        throttled += 1
-                        time.sleep(throttle_pause * throttled)
-                        continue
-                    if status != 200:
-                        raise OSError(f"the load service answered {status} for {lst.parent}/{lst.subba} at offset {offset}")
-                    if _record_count(body) < page_size:
-                        break
-                    offset += page_size
-                    throttled = 0
+
     pages = (
         listings.select(*cols)
         .repartition(max_tasks, "parent", "subba")
