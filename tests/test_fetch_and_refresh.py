@@ -234,3 +234,14 @@ def test_full_refresh_equals_direct_build(spark, stations, subareas, archive_dir
     assert result.counts["weather_obs"] == 8
     assert result.counts["fetched_pages"] == 7
     assert "curvature_labels" in result.tables and "daily_heat_load" in result.tables
+
+
+def test_row_of_a_line_holds_no_other_line_of_its_file(spark):
+    files = spark.createDataFrame([("2023/a.csv", None, "DATE,TMP\n2023-01-01T00:00:00,+0010\n\n2023-01-01T01:00:00,")], "path string, byte_size long, body string")
+    lines = archive.lines_of_files(files)
+    assert [tuple(r) for r in lines.select("path", "DATE", "TMP").orderBy("DATE").collect()] == [
+        ("2023/a.csv", "2023-01-01T00:00:00", "+0010"), ("2023/a.csv", "2023-01-01T01:00:00", None)
+    ]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    exploded = plan[plan.index("Generate"):].split(", false, ")[0]
+    assert exploded.endswith("[1]"), "the text of the file must be dropped as its lines are made"

@@ -154,11 +154,14 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     ``files`` holds ``path``, ``byte_size`` (announced, may be NULL) and
     ``body``. A body shorter than announced is left out. Fields go to columns
     by the names in the file's own header; absent and empty ones are NULL.
+
+    The header is taken from the body before the lines are, so that a line's
+    row holds nothing else of its file. Files are dealt out anew, since a
+    single row group can hold very many of them.
     """
-    whole = files.where(F.col("byte_size").isNull() | (F.col("byte_size") == F.octet_length("body")))
-    rows = whole.select("path", F.split("body", "\r?\n").alias("lines")).select(
-        "path", _fields(F.col("lines")[0]).alias("names"), F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line")
-    )
+    whole = files.where(F.col("byte_size").isNull() | (F.col("byte_size") == F.octet_length("body"))).select("path", "body")
+    headed = whole.repartition("path").select("path", "body", _fields(F.split("body", "\r?\n", 2)[0]).alias("names"))
+    rows = headed.select("path", "names", F.posexplode(F.split("body", "\r?\n")).alias("place", "line")).where("place > 0")
     fields = rows.where("line != ''").select("path", "names", _fields(F.col("line")).alias("fields"))
 
     def column(name: str) -> F.Column:
