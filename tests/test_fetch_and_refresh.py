@@ -11,6 +11,7 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,3 +246,14 @@ def test_row_of_a_line_holds_no_other_line_of_its_file(spark):
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     exploded = plan[plan.index("Generate"):].split(", false, ")[0]
     assert exploded.endswith("[1]"), "the text of the file must be dropped as its lines are made"
+
+
+def test_landed_files_are_stored_so_that_few_are_read_at_once(spark, scratch):
+    """Made-up texts in one task: a row group, which a reader may take whole, holds only some of them."""
+    texts = [("s", 2023, f"f{k}.csv", None, f"STATION\n{k}\n" * 1000, None) for k in range(20)]
+    root = tempfile.mkdtemp(prefix="run-landed-", dir=scratch)
+    landed = archive.land_files(spark.createDataFrame(texts, archive.FETCHED).coalesce(1), root)
+    [stored] = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in landed.inputFiles()]
+    assert [stored.row_group(k).num_rows for k in range(stored.num_row_groups)] == [8, 8, 4]
+    assert landed.where("status = 'landed'").count() == 20
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload import config
-from thermoload.sources.tables import write_table
+from thermoload.sources.tables import WHOLE_TEXTS, few_rows_at_once, write_table
 
 def wanted_files(stations: DataFrame, years: Sequence[int] = config.ARCHIVE_YEARS) -> DataFrame:
     """One wanted file ``LABEL_YEAR.csv`` per station and year (LABEL falls back to the id).
@@ -103,7 +103,9 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
     now = F.to_timestamp_ntz(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"))
     header = F.replace(F.regexp_substr("body", F.lit(r"^[^\r\n]*+")), F.lit('"'), F.lit(""))
     landed = files.select("station", "year", "file_name", status.alias("status"), size.alias("bytes"), "error", header.alias("header"), now.alias("landed_at"), "body")
-    return write_table(landed.withColumn("body", F.when(F.col("status") == "landed", F.col("body"))), root, "landed_files")
+    landed = landed.withColumn("body", F.when(F.col("status") == "landed", F.col("body")))
+    with few_rows_at_once(files.sparkSession):
+        return write_table(landed, root, "landed_files", options=WHOLE_TEXTS)
 
 
 def landed_inventory(landed: DataFrame) -> DataFrame:
