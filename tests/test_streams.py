@@ -9,6 +9,7 @@ from datetime import datetime
 
 from tests.conftest import same_rows
 from thermoload.streaming import load as lstream
+from thermoload.streaming import weather as wstream
 from thermoload.streaming.page_hours import HOURLY_LOAD, apply_pages
 from thermoload.streaming.sink import keyed_table, upsert
 
@@ -77,3 +78,21 @@ def test_a_batch_that_stopped_while_swapping_loses_nothing(spark, scratch):
     change.limit(0).drop("part").write.mode("overwrite").parquet(f"{root}/t/part=7")
     upsert(change, root, "t", ["k"], "part", work=work)
     same_rows(keyed_table(spark, root, "t", schema).collect(), [(1, 1, 7), (2, 3, 7)])
+
+
+def test_what_follows_from_a_batch_is_planned_adaptively(spark, scratch, monkeypatch):
+    """A month with most of the rows is then split among tasks."""
+    seen, landing, root = [], *(tempfile.mkdtemp(prefix="run-planned-", dir=scratch) for _ in range(2))
+
+    def recorded(updates, *args, **kw):
+        seen.append(updates.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return upsert(updates, *args, **kw)
+
+    monkeypatch.setattr(wstream, "upsert", recorded)
+    _land(spark, landing, [("1", "2023-07-01T00:10:00", "+0250,1", "a")], f"{LINE}, file_name string")
+    stations = spark.createDataFrame([("1", "AAA", "R")], "station string, label string, region string")
+    schema = spark.read.parquet(landing).schema
+    for query in wstream.start_station_hourly_temp(spark, landing, schema, stations, root, f"{root}/checkpoint"):
+        query.awaitTermination()
+    assert seen == ["true"]
+    assert spark.read.parquet(f"{root}/{wstream.HOURLY_TABLE}").count() == 1

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoload.operators import combine, load
+from thermoload.sources.tables import WHOLE_TEXTS
 from thermoload.streaming import weather as wstream
 from thermoload.streaming.page_hours import HOURLY_LOAD, apply_pages
-from thermoload.streaming.sink import keyed_table, month_of, upsert
+from thermoload.streaming.sink import keyed_table, month_of, stored_batch, upsert
 
 LOAD_TABLE = "stream_region_hourly_load"
 COMBINED_TABLE = "stream_hourly_weather_load"
@@ -82,20 +83,22 @@ def start_hourly_weather_load(
     temp_name, load_name = f"{COMBINED_TABLE}_temp", f"{COMBINED_TABLE}_load"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
         batch = batch.persist()
         work = f"{checkpoint}/combined-work/{batch_id}"
         temp_rows = wstream.hourly_rows(batch.where(F.col("sums").isNotNull()).select("sums.*"))
+        temp_rows = stored_batch(spark, temp_rows, f"{work}/rows")
+        new_pages = stored_batch(spark, batch.where(F.col("page").isNotNull()).select("page.*"), f"{work}/pages", WHOLE_TEXTS)
+        batch.unpersist()
         upsert(temp_rows, root, temp_name, ["location", "hour_utc"], "month", work=work)
-        load_hours = apply_pages(batch.where(F.col("page").isNotNull()).select("page.*"), root, load_name, work)
+        load_hours = apply_pages(new_pages, root, load_name, work)
         touched = (
             temp_rows.select("location", "hour_utc")
             .unionByName(load_hours.join(regions, "region").select("location", "hour_utc"))
             .distinct()
             .withColumn("month", month_of("hour_utc"))
         )
-        temps = keyed_table(sp, root, temp_name, temp_rows.schema)
-        loads = keyed_table(sp, root, load_name, HOURLY_LOAD)
+        temps = keyed_table(spark, root, temp_name, temp_rows.schema)
+        loads = keyed_table(spark, root, load_name, HOURLY_LOAD)
         temp_tab = temps.join(touched, ["location", "hour_utc", "month"], "left_semi")
         load_tab = loads.join(touched.select("month").distinct(), "month", "left_semi").drop("month")
         joined = combine.join_hourly(temp_tab.drop("month"), load_tab, stations)
@@ -111,7 +114,6 @@ def start_hourly_weather_load(
             "month",
         )
         upsert(live.unionByName(gone), root, COMBINED_TABLE, ["location", "hour_utc"], "month", touched=touched, work=work)
-        batch.unpersist()
 
     w = (
         changes.writeStream.outputMode("update")

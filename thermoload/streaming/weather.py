@@ -10,7 +10,7 @@ from thermoload import config
 from thermoload.functions import floor_hour
 from thermoload.operators import daily, weather
 from thermoload.streaming.hot_days import apply_days
-from thermoload.streaming.sink import keyed_table, month_of, upsert
+from thermoload.streaming.sink import keyed_table, month_of, stored_batch, upsert
 
 HOURLY_TABLE = "stream_station_hourly_temp"
 
@@ -68,9 +68,9 @@ def start_station_hourly_temp(
     lines = line_stream(spark, lines_dir, schema, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        upsert(hourly_rows(batch), root, HOURLY_TABLE, ["location", "hour_utc"], "month", work=f"{checkpoint}/hourly-work/{batch_id}")
-        batch.unpersist()
+        work = f"{checkpoint}/hourly-work/{batch_id}"
+        rows = stored_batch(spark, hourly_rows(batch), f"{work}/rows")
+        upsert(rows, root, HOURLY_TABLE, ["location", "hour_utc"], "month", work=work)
 
     w = (
         hourly_state(lines, stations)
