@@ -94,5 +94,6 @@ def test_what_follows_from_a_batch_is_planned_adaptively(spark, scratch, monkeyp
     schema = spark.read.parquet(landing).schema
     for query in wstream.start_station_hourly_temp(spark, landing, schema, stations, root, f"{root}/checkpoint"):
         query.awaitTermination()
-    assert seen == ["true"]
-    assert spark.read.parquet(f"{root}/{wstream.HOURLY_TABLE}").count() == 1
+    wstream.start_heatwave_flags(spark, landing, schema, stations, root, f"{root}/checkpoint").awaitTermination()
+    assert seen == ["true", "true"]
+    assert spark.read.parquet(f"{root}/{wstream.FLAG_TABLE}").count() == 1

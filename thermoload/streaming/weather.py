@@ -110,16 +110,15 @@ def start_heatwave_flags(
     hourly_name = f"{FLAG_TABLE}_hourly"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        batch, work = batch.persist(), f"{checkpoint}/flags-work/{batch_id}"
-        upsert(hourly_rows(batch), root, hourly_name, ["location", "hour_utc"], "month", work=work)
-        days = batch.select("location", F.col("hour_utc").cast("date").alias("day_utc")).distinct()
-        hourly = keyed_table(sp, root, hourly_name, hourly_rows(batch).schema)
+        work = f"{checkpoint}/flags-work/{batch_id}"
+        rows = stored_batch(spark, hourly_rows(batch), f"{work}/rows")
+        upsert(rows, root, hourly_name, ["location", "hour_utc"], "month", work=work)
+        days = rows.select("location", F.col("hour_utc").cast("date").alias("day_utc")).distinct()
+        hourly = keyed_table(spark, root, hourly_name, rows.schema)
         touched_hours = hourly.withColumn("day_utc", F.col("hour_utc").cast("date")).join(
             days, ["location", "day_utc"], "left_semi"
         )
         apply_days(daily.daily_temp(touched_hours.drop("day_utc")), days, root, FLAG_TABLE, work, threshold, min_days)
-        batch.unpersist()
 
     w = (
         hourly_state(lines, stations)
