@@ -236,6 +236,19 @@ def test_forward_recursion_sums_over_all_paths():
         assert got == pytest.approx(math.log10(total))
 
 
+def test_long_texts_of_rare_words_keep_their_probability():
+    """Texts of several lengths at once, of a word with a chance of 1e-18 in every state."""
+    import numpy as np
+
+    n = hidden_markov.STATES
+    emit = np.full((hidden_markov.CLASSES, n), 1e-18)
+    emit[0] = 1.0
+    model = hidden_markov.Model(np.full(n, 1 / n), np.full((n, n), 1 / n), emit)
+    lengths = [1, 7, 8, 9, 300]
+    got = model.log10([np.array([5] * length + [0]) for length in lengths])
+    assert got == pytest.approx([-18.0 * length for length in lengths])
+
+
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": "ka lo mi ta ru", "bb": "schw ing ung ach rei"}
     rows = []

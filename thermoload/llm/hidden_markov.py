@@ -31,6 +31,8 @@ CLASSES = 1 + OWN_CLASSES + SHARED_CLASSES
 FREQUENT = 100_000
 #: Tokens in a row that Baum-Welch takes at once.
 STRETCH = 64
+#: Tokens after which the forward recursion takes a logarithm; the product of so many chances is far from underflow.
+LOG_EVERY = 8
 
 
 @dataclass
@@ -73,13 +75,19 @@ class Model:
         begins = (np.cumsum(sizes) - sizes)[order]
         flat, total = np.concatenate(texts), np.zeros(len(texts))
         live = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
-        state = self.start * self.emit[flat[begins]]
+        # States are rows: numpy then works along the texts, of which there are many.
+        emit, move = np.ascontiguousarray(self.emit.T), self.move.T
+        state, product = self.start[:, None] * emit[:, flat[begins]], np.ones(len(texts))
         for t, n in enumerate(live.tolist()):
             if t:
-                state = (state[:n] @ self.move) * self.emit[flat[begins[:n] + t]]
-            scale = state.sum(axis=1)
-            state /= scale[:, None]
-            total[:n] += np.log10(scale)
+                state = (move @ state[:, :n]) * np.take(emit, flat[begins[:n] + t], axis=1)
+            scale = state.sum(axis=0)
+            state /= scale
+            product[:n] *= scale
+            if t % LOG_EVERY == LOG_EVERY - 1:
+                total[:n] += np.log10(product[:n])
+                product[:n] = 1
+        total += np.log10(product)
         result = np.empty(len(texts))
         result[order] = total
         return result
@@ -90,22 +98,22 @@ class Model:
         x = np.full((STRETCH, len(pieces)), CLASSES)
         for k, piece in enumerate(pieces):
             x[: len(piece), k] = piece
-        emit = np.vstack((self.emit, np.ones(STATES)))
-        state, scale = np.empty((*x.shape, STATES)), np.empty(x.shape)
+        emit = np.hstack((self.emit.T, np.ones((STATES, 1))))
+        state, scale = np.empty((STRETCH, STATES, len(pieces))), np.empty(x.shape)
         for t in range(STRETCH):
-            state[t] = (state[t - 1] @ self.move if t else self.start) * emit[x[t]]
-            scale[t] = state[t].sum(axis=1)
-            state[t] /= scale[t][:, None]
+            before = self.move.T @ state[t - 1] if t else self.start[:, None]
+            np.multiply(before, np.take(emit, x[t], axis=1), out=state[t])
+            scale[t] = state[t].sum(axis=0)
+            state[t] /= scale[t]
         after, moves = np.ones(state.shape[1:]), np.zeros((STATES, STATES))
         for t in range(STRETCH - 1, -1, -1):
-            seen = emit[x[t]] * after / scale[t][:, None]
+            seen = np.take(emit, x[t], axis=1) * after / scale[t]
             state[t] *= after
             if t:
-                before = state[t - 1]
-                moves += before.T @ (seen * (x[t] < CLASSES)[:, None]) * self.move
-                after = seen @ self.move.T
-        by_class = [np.bincount(x.ravel(), state[:, :, k].ravel(), CLASSES + 1)[:CLASSES] for k in range(STATES)]
-        return np.vstack((np.stack(by_class, axis=1), moves, state[0].sum(axis=0)))
+                moves += state[t - 1] @ (seen * (x[t] < CLASSES)).T * self.move
+                after = self.move @ seen
+        by_class = [np.bincount(x.ravel(), state[:, k].ravel(), CLASSES + 1)[:CLASSES] for k in range(STATES)]
+        return np.vstack((np.stack(by_class, axis=1), moves, state[0].sum(axis=1)))
 
     @staticmethod
     def of(counts: np.ndarray) -> Model:
