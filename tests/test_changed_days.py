@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -56,3 +56,17 @@ def test_changes_of_single_days(spark):
     want = [("A", day(2), "changed", "R", 31.0, 20.0, 0, 0, 5.0, 1.0), ("A", day(3), "new", "R", 30.0, 20.0, 0, 0, 5.0, 1.0)]
     want += [("A", day(4), "gone", *[None] * 7), ("A", day(5), "changed", "R", 30.0, 20.0, 0, 0, None, 1.0)]
     same_rows(got.collect(), want)
+
+
+def test_revised_loads_touch_only_hours_with_a_temperature(spark, scratch):
+    """Made-up place of one reading: no load goes with it at first, then two hours of load arrive."""
+    root = tempfile.mkdtemp(prefix="run-touched-", dir=scratch)
+    lines = spark.createDataFrame([("a_2024.csv", "1", "2024-07-01T05:10:00", "+0300,1")], "file_name string, STATION string, DATE string, TMP string")
+    files = spark.createDataFrame([("a_2024.csv", datetime(2024, 8, 1))], "file_name string, landed_at timestamp_ntz")
+    stations = spark.createDataFrame([("1", "A", "R")], "station string, label string, region string")
+    loads = lambda *hours: spark.createDataFrame([("R", datetime(2024, 7, 1, h), 5.0) for h in hours], "region string, hour_utc timestamp_ntz, load_mwh double")
+    assert [r.daily_total_mwh for r in plan.refresh_days(lines, files, stations, loads(), root).collect()] == [None]
+    changes = plan.refresh_days(lines, files, stations, loads(5, 7), root).collect()
+    assert [(r.change, r.daily_total_mwh) for r in changes] == [("changed", 10.0)]
+    assert [r.hour_utc.hour for r in keyed_table(spark, root, plan.COMBINED, plan.HOURLY_BOTH).collect()] == [5]
+    assert [r.hour_utc.hour for r in spark.read.parquet(f"{root}/refresh-1/both").collect()] == [5]

@@ -78,20 +78,20 @@ def refresh_days(lines: DataFrame, files: DataFrame, stations: DataFrame, region
     loads = keyed_table(spark, root, LOADS, HOURLY_LOAD)
 
     regions = combine.location_regions(stations)
-    days_of = lambda rows: rows.select("location", F.col("hour_utc").cast("date").alias("day_utc")).distinct()
-    by_load = revised.select("region", "hour_utc").join(regions, "region").select(*hour)
+    days_of = lambda rows, name="location": rows.select(name, F.col("hour_utc").cast("date").alias("day_utc")).distinct()
 
-    # Hours with both sides, and the fits that follow from them.
-    touched = hours.select(*hour).unionByName(by_load).distinct().withColumn("month", month_of("hour_utc"))
-    some_load = loads.join(touched.join(regions, "location").select("region", "hour_utc").distinct(), ["region", "hour_utc"], "left_semi")
-    both = combine.join_hourly(temps.join(touched, hour, "left_semi"), some_load, stations).withColumn("month", month_of("hour_utc"))
+    # Hours with both sides, and the fits that follow from them. A revised load matters here only where there is a temperature.
+    by_load = temps.join(regions, "location").join(revised.select("region", "hour_utc"), ["region", "hour_utc"], "left_semi")
+    touched = hours.select(*hour).unionByName(by_load.select(*hour)).distinct().withColumn("month", month_of("hour_utc"))
+    touched = kept_once(spark, f"{work}/both", touched)
+    both = combine.join_hourly(temps.join(touched, hour, "left_semi"), loads, stations).withColumn("month", month_of("hour_utc"))
     upsert(both, root, COMBINED, hour, "month", touched=touched, work=work)
     months = touched.select("location", "month").distinct()
     combined = keyed_table(spark, root, COMBINED, HOURLY_BOTH).join(months, ["location", "month"], "left_semi")
     keyed = [rows.withColumn("bucket", bucket_of("location")) for rows in (moments(combined, ["location", "month"]), months)]
     upsert(keyed[0], root, MONTHS, ["location", "month"], "bucket", touched=keyed[1], work=work)
     places = months.select("location", bucket_of("location").alias("bucket")).distinct()
-    monthly = spark.read.parquet(f"{root}/{MONTHS}").join(places, "location", "left_semi")
+    monthly = keyed_table(spark, root, MONTHS, keyed[0].schema).join(places, "location", "left_semi")
     fits = solved(merged(monthly, ["location"]), ["location"]).withColumn("bucket", bucket_of("location"))
     upsert(fits, root, FITS, ["location"], "bucket", touched=places, work=work)
 
@@ -99,7 +99,8 @@ def refresh_days(lines: DataFrame, files: DataFrame, stations: DataFrame, region
     days = days_of(hours)
     rows = temps.withColumn("day_utc", F.col("hour_utc").cast("date")).join(days, day, "left_semi").drop("day_utc")
     flagged = apply_days(daily.daily_temp(rows), days, root, DAY_FLAGS, work)
-    candidates = flagged.select(*day).unionByName(days_of(by_load)).distinct()
+    by_load = days_of(revised, "region").join(regions, "region")
+    candidates = flagged.select(*day).unionByName(by_load.select(*day)).distinct()
     flags = keyed_table(spark, root, DAY_FLAGS, FLAGS).join(candidates, day, "left_semi")
     load_days = candidates.join(regions, "location").select("region", "day_utc").distinct()
     some_load = loads.withColumn("day_utc", F.col("hour_utc").cast("date")).join(load_days, ["region", "day_utc"], "left_semi")
