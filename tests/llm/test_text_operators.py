@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from thermoload.llm import bpe, hidden_markov, importance, language, queries
+from thermoload.llm import bpe, hidden_markov, importance, language, queries, words
 from thermoload.llm.benchmark_matches import benchmark_matches, least_distance
 from thermoload.llm.components import components
-from thermoload.llm.near_copies import near_copies
+from thermoload.llm.near_copies import _sketch, near_copies
 from thermoload.llm.repeated_spans import cut_repeats
 from thermoload.llm.token_counts import count_tokens
 
@@ -338,3 +339,17 @@ def test_empty_tables(spark, docs, scratch):
     assert hidden_markov.score_texts(none, none).count() == 0
     assert bpe.encode_texts(none, f"{folder}/byte_bpe_50k.json").count() == 0
     assert count_tokens(none, f"{folder}/word_bpe_49k.json", f"{scratch}/no-tokens").count() == 0
+
+
+def test_sketches_of_many_texts_take_little_memory():
+    """Four megabytes of made-up texts are hashed a part at a time, and what stays in the worker is small."""
+    texts = [" ".join(f"w{k * j % 9973}" for j in range(1, 801)) for k in range(1, 1001)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    before, words._powers[:] = list(words._powers), [np.ones(1, np.uint64)] * 2
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in _sketch(5)(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
+        words._powers[:] = before

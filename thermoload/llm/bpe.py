@@ -16,8 +16,8 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +117,9 @@ class BytePairs:
                     held = held[done:]
         yield from self._merged(held)
 
-    def _tokens(self, pre_token: str) -> tuple[int, ...]:
-        return tuple(self.stream([pre_token.encode()]))
+    def _tokens(self, pre_token: str) -> bytes:
+        """Ids as packed 32-bit numbers, which take less memory in a lookup than objects do."""
+        return array("i", self.stream([pre_token.encode()])).tobytes()
 
     def _word(self, word: str):
         """Ids of a word after a blank; None if white space at its ends belongs to more than this word."""
@@ -126,25 +127,29 @@ class BytePairs:
             return None
         if word.isalpha():
             return self._tokens(" " + word)
-        return tuple(chain.from_iterable(map(self._pre_token.__getitem__, self._cut.findall(" " + word))))
+        return self._cut_up(" " + word)
 
-    def _plain(self, text: str) -> Iterable[int]:
+    def _cut_up(self, text: str) -> bytes:
+        return b"".join(map(self._pre_token.__getitem__, self._cut.findall(text)))
+
+    def _plain(self, text: str) -> bytes:
         first, _, rest = text.partition(" ")
         if first and rest and not first[-1].isspace():
             words = list(map(self._after_blank.__getitem__, rest.split(" ")))
             if None not in words:
-                head = map(self._pre_token.__getitem__, self._cut.findall(first))
-                return chain(chain.from_iterable(head), chain.from_iterable(words))
-        return chain.from_iterable(map(self._pre_token.__getitem__, self._cut.findall(text)))
+                return self._cut_up(first) + b"".join(words)
+        return self._cut_up(text)
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text. Strings of special tokens become those tokens."""
+    def packed(self, text: str) -> bytes:
+        """Token ids of a text as 32-bit numbers in a row. Strings of special tokens become those tokens."""
         if not any(map(text.__contains__, self.special)):
-            return list(self._plain(text))
-        ids = []
-        for part in self._special.split(text):
-            ids.extend([self.special[part]] if part in self.special else self._plain(part))
-        return ids
+            return self._plain(text)
+        parts = self._special.split(text)
+        return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special else self._plain(part) for part in parts)
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text, as ``packed`` finds them."""
+        return array("i", self.packed(text)).tolist()
 
     def decode(self, ids: list[int], step: int = 4096) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -173,7 +178,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(vocabulary_path)
         for batch in slices(batches, "text"):
-            rows = [np.array(coder.encode(text or ""), np.int32) for text in batch.column("text").to_pylist()]
+            rows = [np.frombuffer(coder.packed(text or ""), np.int32) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.list_(pa.int32()))], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -24,7 +24,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2^64."""
     if len(_powers[0]) < n:
-        size = max(n + n // 8, 1 << 20)
+        size = max(n + n // 8, 1 << 18)
         for k, factor in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1
